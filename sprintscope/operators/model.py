@@ -1,27 +1,29 @@
 """The model-call stage.
 
-``generate_insights`` sends each distinct prompt once to a caller-supplied
-client, in Arrow batches on the executors (``mapInPandas``).  Prompts that
-already have a stored answer are not sent again.  The client is any
+``call_model`` sends each distinct prompt to a caller-supplied client in
+Arrow batches on the executors (``mapInPandas``).  The client is any
 picklable callable ``client(prompt) -> (status_code, body)``; an exception
 or a timeout counts as a failed call and yields the fallback text.
 
-Calls have side effects (cost, rate limits), and a task retry repeats the
-calls of its partition; callers therefore write the answers to a table
-before anything else reads them (see the report jobs).
+Calls have side effects (cost, rate limits).  ``store_model_answers``
+therefore writes the answers in the same stage that makes the calls, as an
+append to an answer store, and readers take the answers from the store:
+no later stage failure can make the calls run again, and prompts already
+in the store are never sent again.  ``generate_insights`` is the in-memory
+variant for interactive use.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from concurrent.futures import TimeoutError as CallTimeout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprintscope.config import DISABLED_ANSWER
 from sprintscope.operators.replies import answer_text, extract_tagged
+from sprintscope.sources.outbox import as_date, read_answers
 
 ANSWER_COLUMNS = (
     "report_kind", "report_key", "prompt_hash", "status_code", "answer", "commentary", "answer_source",
@@ -42,8 +44,6 @@ def _call_batches(client: ModelClient, timeout_s: float, concurrency: int):
         try:
             status, body = future.result(timeout=timeout_s)
             return int(status), body
-        except CallTimeout:
-            return -1, None
         except Exception:
             return -1, None
 
@@ -54,7 +54,7 @@ def _call_batches(client: ModelClient, timeout_s: float, concurrency: int):
                 yield pd.DataFrame(
                     {
                         "prompt_hash": pdf["prompt_hash"].astype("int64"),
-                        "status_code": [r[0] for r in results],
+                        "status_code": pd.array([r[0] for r in results], dtype="Int32"),
                         "body": [r[1] for r in results],
                     }
                 )
@@ -62,6 +62,43 @@ def _call_batches(client: ModelClient, timeout_s: float, concurrency: int):
     return run
 
 
+def call_model(prompts: DataFrame, client: ModelClient, partitions: int | None = None,
+               timeout_s: float = 120.0, concurrency: int = 1) -> DataFrame:
+    """Answer each distinct prompt once: ``prompt_hash, status_code, answer, commentary``.
+
+    ``partitions`` bounds how many tasks call the model at once.
+    """
+    distinct_prompts = prompts.select("prompt_hash", "prompt").dropDuplicates(["prompt_hash"])
+    if partitions:
+        distinct_prompts = distinct_prompts.repartition(partitions, "prompt_hash")
+    replies = distinct_prompts.mapInPandas(
+        _call_batches(client, timeout_s, concurrency), "prompt_hash long, status_code int, body string"
+    )
+    return replies.select(
+        "prompt_hash", "status_code", answer_text("status_code", "body").alias("answer")
+    ).withColumn("commentary", extract_tagged("answer"))
+
+
+def _disabled(keyed: DataFrame) -> DataFrame:
+    return keyed.select(
+        "report_kind", "report_key", "prompt_hash", F.lit(None).cast("int").alias("status_code"),
+        F.lit(DISABLED_ANSWER).alias("answer"), F.lit(DISABLED_ANSWER).alias("commentary"),
+        F.lit("disabled").alias("answer_source"),
+    )
+
+
+def _known(keyed: DataFrame, stored: DataFrame | None):
+    if stored is None:
+        return None, keyed
+    known = stored.select("report_kind", "report_key", "status_code", "answer", "commentary")
+    hit = keyed.join(known, ["report_kind", "report_key"], "inner").select(
+        "report_kind", "report_key", "prompt_hash", "status_code", "answer", "commentary",
+        F.lit("stored").alias("answer_source"),
+    )
+    rest = keyed.join(known.select("report_kind", "report_key"), ["report_kind", "report_key"], "left_anti")
+    return hit, rest
+
+
 def generate_insights(
     prompts: DataFrame,
     client: ModelClient | None = None,
@@ -71,48 +108,64 @@ def generate_insights(
     timeout_s: float = 120.0,
     concurrency: int = 1,
 ) -> DataFrame:
-    """Answer text and commentary per report prompt.
+    """Answer text and commentary per report prompt (``report_kind, report_key, prompt``).
 
-    ``prompts`` has ``report_kind``, ``report_key`` and ``prompt``.  ``stored``
-    (same keys, with ``status_code``, ``answer``, ``commentary``) holds answers
-    already known; those reports make no call.  Without a client, or with
-    ``enabled=False``, the remaining reports get a placeholder.  ``partitions``
-    bounds how many tasks call the model at once.
+    Reports with a row in ``stored`` (same keys, with ``status_code``,
+    ``answer``, ``commentary``) make no call.  Without a client, or with
+    ``enabled=False``, the remaining reports get a placeholder.
     """
     keyed = prompts.select("report_kind", "report_key", "prompt").withColumn("prompt_hash", prompt_hash())
-    parts = []
-    if stored is not None:
-        known = stored.select("report_kind", "report_key", "status_code", "answer", "commentary")
-        hit = keyed.join(known, ["report_kind", "report_key"], "inner").select(
-            "report_kind", "report_key", "prompt_hash", "status_code", "answer", "commentary",
-            F.lit("stored").alias("answer_source"),
-        )
-        parts.append(hit)
-        keyed = keyed.join(known.select("report_kind", "report_key"), ["report_kind", "report_key"], "left_anti")
+    hit, rest = _known(keyed, stored)
     if client is None or not enabled:
-        parts.append(
-            keyed.select(
-                "report_kind", "report_key", "prompt_hash", F.lit(None).cast("int").alias("status_code"),
-                F.lit(DISABLED_ANSWER).alias("answer"), F.lit(DISABLED_ANSWER).alias("commentary"),
-                F.lit("disabled").alias("answer_source"),
-            )
-        )
+        new = _disabled(rest)
     else:
-        distinct_prompts = keyed.select("prompt_hash", "prompt").dropDuplicates(["prompt_hash"])
-        if partitions:
-            distinct_prompts = distinct_prompts.repartition(partitions, "prompt_hash")
-        replies = distinct_prompts.mapInPandas(
-            _call_batches(client, timeout_s, concurrency), "prompt_hash long, status_code int, body string"
+        answered = call_model(rest, client, partitions, timeout_s, concurrency)
+        new = rest.join(answered, "prompt_hash", "inner").select(
+            "report_kind", "report_key", "prompt_hash", "status_code", "answer", "commentary",
+            F.lit("model").alias("answer_source"),
         )
-        answered = replies.select(
-            "prompt_hash", "status_code", answer_text("status_code", "body").alias("answer")
-        ).withColumn("commentary", extract_tagged("answer"))
-        parts.append(
-            keyed.join(answered, "prompt_hash", "inner").select(
-                "report_kind", "report_key", "prompt_hash", "status_code", "answer", "commentary",
-                F.lit("model").alias("answer_source"),
-            )
+    out = new if hit is None else hit.unionByName(new)
+    return out.select(*ANSWER_COLUMNS)
+
+
+def store_model_answers(prompts: DataFrame, client: ModelClient, store_path: str, run_date, report_kind: str,
+                        partitions: int | None = None, timeout_s: float = 120.0, concurrency: int = 1) -> None:
+    """Call the model for prompts not yet in the store and append the answers.
+
+    The answers are written by the stage that makes the calls.
+    """
+    spark = prompts.sparkSession
+    day = as_date(run_date)
+    have = read_answers(spark, store_path, day, report_kind).select("prompt_hash")
+    todo = prompts.select("prompt_hash", "prompt").join(have, "prompt_hash", "left_anti")
+    answered = call_model(todo, client, partitions, timeout_s, concurrency)
+    (
+        answered.select(
+            F.lit(day).alias("run_date"), F.lit(report_kind).alias("report_kind"), "prompt_hash", "status_code",
+            "answer", "commentary", F.current_timestamp().alias("written_at"),
         )
+        .write.mode("append").partitionBy("run_date", "report_kind").parquet(store_path)
+    )
+
+
+def stored_answers(spark, store_path: str, run_date, report_kind: str) -> DataFrame:
+    """Newest stored answer per prompt of one run and report kind."""
+    rows = read_answers(spark, store_path, as_date(run_date), report_kind)
+    w = Window.partitionBy("prompt_hash").orderBy(F.col("written_at").desc())
+    return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(
+        "prompt_hash", "status_code", "answer", "commentary")
+
+
+def answers_for(keyed: DataFrame, logged: DataFrame | None, store: DataFrame | None) -> DataFrame:
+    """Answer per report: a logged reply first, then the store, else the placeholder."""
+    hit, rest = _known(keyed, logged)
+    parts = [] if hit is None else [hit]
+    if store is not None:
+        parts.append(rest.join(store, "prompt_hash", "inner").select(
+            "report_kind", "report_key", "prompt_hash", "status_code", "answer", "commentary",
+            F.lit("model").alias("answer_source")))
+        rest = rest.join(store.select("prompt_hash"), "prompt_hash", "left_anti")
+    parts.append(_disabled(rest))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

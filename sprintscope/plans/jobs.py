@@ -7,9 +7,9 @@ report and a restart repeats nothing already done:
 1. compute the figures once and list every subject with its recipients;
    subjects without member rows or recipients are skipped and counted;
 2. build prompts only for the reports that will be written;
-3. answers already stored for this run (or logged replies) are reused; the
-   client is called for the rest, and all answers are written to the
-   answers table before anything renders;
+3. logged replies and answers already in the answer store are reused; the
+   client is called for the remaining prompts only, and the stage that
+   calls it appends the answers to the store before anything renders;
 4. render from the stored answers and write the outbox partition
    (run_date, report_kind) with dynamic overwrite.
 
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprintscope.config import DEFAULT_VOCABULARY, Vocabulary
-from sprintscope.operators.model import generate_insights
+from sprintscope.operators.model import answers_for, prompt_hash, store_model_answers, stored_answers
 from sprintscope.operators.replies import insight_answers
 from sprintscope.operators.routing import resolve_recipients, route_by_pattern
 from sprintscope.plans.reports import (
@@ -39,7 +39,7 @@ from sprintscope.plans.reports import (
 )
 from sprintscope.schemas import OUTBOX_COLUMNS
 from sprintscope.session import checkpoint_root
-from sprintscope.sources.outbox import as_date, read_answers, read_outbox, write_outbox, write_partitioned
+from sprintscope.sources.outbox import as_date, read_outbox, write_outbox
 
 
 @dataclass
@@ -83,10 +83,10 @@ def run_reports(
     spark = fig.sprints.sparkSession
     checkpoint_root(spark)
     day = as_date(run_date)
+    fig.persist()
     resolved = subjects_with_recipients(fig, rules, contacts, override, default_address).filter(
         F.col("report_kind") == kind
-    )
-    resolved = resolved.checkpoint()
+    ).persist()
     summary = run_summary(resolved).filter(F.col("report_kind") == kind)
     skipped = resolved.filter(~F.col("has_members") | (F.size("recipients") == 0)).select(
         "report_kind", "report_key", "has_members", "recipients"
@@ -96,53 +96,39 @@ def run_reports(
     )
 
     kept = None
+    todo_render = todo
     if resume:
         existing = read_outbox(spark, outbox_path, day, kind).filter(F.col("html").isNotNull())
         kept = existing.groupBy("report_key").agg(F.min("html").alias("html")).join(
             todo.select("report_key"), "report_key", "left_semi"
         )
         todo_render = todo.join(kept.select("report_key"), "report_key", "left_anti")
-    else:
-        todo_render = todo
-
-    reports = report_rows(fig, kind).join(todo_render.select("report_kind", "report_key"),
-                                          ["report_kind", "report_key"], "left_semi")
-    prompts = insight_prompts(reports, as_of=fig.as_of)
 
-    stored_parts = []
-    if resume:
-        stored_parts.append(read_answers(spark, answers_path, day, kind).select(
-            "report_kind", "report_key", "status_code", "answer", "commentary"))
+    reports = report_rows(fig, kind, v).join(todo_render.select("report_kind", "report_key"),
+                                             ["report_kind", "report_key"], "left_semi").persist()
+    prompts = insight_prompts(reports, as_of=fig.as_of).withColumn("prompt_hash", prompt_hash())
+    logged = None
     if replies is not None:
         logged = insight_answers(replies).filter(F.col("report_kind") == kind)
-        if stored_parts:
-            logged = logged.join(stored_parts[0].select("report_kind", "report_key"),
-                                 ["report_kind", "report_key"], "left_anti")
-        stored_parts.append(logged.select("report_kind", "report_key", "status_code", "answer", "commentary"))
-    stored = None
-    for part in stored_parts:
-        stored = part if stored is None else stored.unionByName(part)
-
-    answers = generate_insights(prompts, client=client, stored=stored, partitions=model_partitions)
-    answers = answers.withColumn("run_date", F.lit(day)).select(
-        "run_date", "report_kind", "report_key", "prompt_hash", "status_code", "answer", "commentary",
-        "answer_source")
-    if resume:
-        # Answers of reports already written stay in the answers partition.
-        earlier = read_answers(spark, answers_path, day, kind).join(
-            answers.select("report_kind", "report_key"), ["report_kind", "report_key"], "left_anti")
-        answers = answers.unionByName(earlier.select(*answers.columns))
-    write_partitioned(answers.checkpoint(), answers_path)
-    saved = read_answers(spark, answers_path, day, kind)
-
-    pages = render_report(reports, saved)
-    fresh = build_outbox(pages, todo_render, day, sender)
+    if client is not None:
+        need = prompts if logged is None else prompts.join(
+            logged.select("report_kind", "report_key"), ["report_kind", "report_key"], "left_anti")
+        store_model_answers(need, client, answers_path, day, kind, partitions=model_partitions)
+    store = stored_answers(spark, answers_path, day, kind)
+    answers = answers_for(prompts.select("report_kind", "report_key", "prompt_hash"), logged, store)
+
+    pages = render_report(reports, answers)
+    final = build_outbox(pages, todo_render, day, sender).select(*OUTBOX_COLUMNS)
     if kept is not None:
         again = todo.join(kept, "report_key", "inner")
         old = build_outbox(again.select("report_kind", "report_key", "html"), todo, day, sender)
-        fresh = fresh.unionByName(old.select(*OUTBOX_COLUMNS))
-    final = fresh.select(*OUTBOX_COLUMNS).checkpoint()
+        # The kept rows are read from the partition this write replaces, so the
+        # result is materialised in the checkpoint folder first.
+        final = final.unionByName(old.select(*OUTBOX_COLUMNS)).persist().checkpoint()
     write_outbox(final, outbox_path)
+    reports.unpersist()
+    resolved.unpersist()
+    fig.unpersist()
     return ReportRun(outbox=read_outbox(spark, outbox_path, day, kind), summary=summary, skipped=skipped)
 
 

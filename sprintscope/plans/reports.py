@@ -87,6 +87,17 @@ class Figures:
             as_of=as_of_literal(as_of),
         )
 
+    def persist(self) -> "Figures":
+        """Keep the shared bases in executor memory (spilling to disk) while a job
+        reads them several times; they are recomputed from the inputs if lost."""
+        for df in (self.sprints, self.base, self.strict, self.leaderboard):
+            df.persist()
+        return self
+
+    def unpersist(self) -> None:
+        for df in (self.sprints, self.base, self.strict, self.leaderboard):
+            df.unpersist()
+
 
 def _has(df: DataFrame, key_col: str, other: DataFrame, other_col: str) -> DataFrame:
     present = other.select(F.col(other_col).alias("_present_key")).filter(F.col("_present_key").isNotNull()).distinct()
@@ -236,7 +247,7 @@ def manager_sprint_report_rows(fig: Figures) -> DataFrame:
     )
 
 
-def report_rows(fig: Figures, kind: str) -> DataFrame:
+def report_rows(fig: Figures, kind: str, v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Contexts of one report kind in the common shape (roster empty where absent)."""
     if kind == "sprint":
         df = sprint_report_context(fig)

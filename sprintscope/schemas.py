@@ -119,11 +119,10 @@ ANSWERS_SCHEMA = T.StructType(
     [
         T.StructField("run_date", T.DateType()),
         T.StructField("report_kind", _S),
-        T.StructField("report_key", _S),
         T.StructField("prompt_hash", T.LongType()),
         T.StructField("status_code", T.IntegerType()),
         T.StructField("answer", _S),
         T.StructField("commentary", _S),
-        T.StructField("answer_source", _S),
+        T.StructField("written_at", _TS),
     ]
 )
