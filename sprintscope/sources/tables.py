@@ -55,13 +55,34 @@ def read_replies(spark: SparkSession, source: str, fmt: str = "parquet") -> Data
     return _load(spark, source, fmt, REPLIES_SCHEMA)
 
 
-def read_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """All five tables of one folder holding ``<name>.parquet`` files."""
-    folder = folder.rstrip("/")
-    return {
-        "snapshots": read_snapshots(spark, f"{folder}/issue_snapshots.parquet"),
-        "plan": read_plan(spark, f"{folder}/capacity_plan.parquet"),
-        "rules": read_rules(spark, f"{folder}/routing_rules.parquet"),
-        "contacts": read_contacts(spark, f"{folder}/manager_contacts.parquet"),
-        "replies": read_replies(spark, f"{folder}/model_replies.parquet"),
+class Inputs:
+    """The five tables of one folder holding ``<name>.parquet`` files.
+
+    Each table is opened on first use, so a query pays only for the tables it
+    reads.  Indexing by ``snapshots``, ``plan``, ``rules``, ``contacts`` and
+    ``replies`` is supported.
+    """
+
+    FILES = {
+        "snapshots": ("issue_snapshots", read_snapshots),
+        "plan": ("capacity_plan", read_plan),
+        "rules": ("routing_rules", read_rules),
+        "contacts": ("manager_contacts", read_contacts),
+        "replies": ("model_replies", read_replies),
     }
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            table, reader = self.FILES[name]
+            self._opened[name] = reader(self.spark, f"{self.folder}/{table}.parquet")
+        return self._opened[name]
+
+
+def read_inputs(spark: SparkSession, folder: str) -> Inputs:
+    """The five input tables of ``folder``, opened lazily."""
+    return Inputs(spark, folder)
