@@ -44,6 +44,10 @@ from sprintscope.sources.outbox import as_date, read_outbox, write_outbox
 
 @dataclass
 class ReportRun:
+    """Result of a run: ``outbox`` reads the written partition (a later run of the
+    same date and kind replaces it), ``summary`` counts outcomes and ``skipped``
+    lists the subjects left out, with the reason in its columns."""
+
     outbox: DataFrame
     summary: DataFrame
     skipped: DataFrame
