@@ -339,7 +339,7 @@ def _all_report_rows(fig) -> DataFrame:
 
 def insight_prompts(spark, folder):
     _, fig = _figures(spark, folder)
-    return RE.insight_prompts(_all_report_rows(fig), as_of=fig.as_of)
+    return RE.insight_prompts(_all_report_rows(fig), report_date=fig.as_of_text)
 
 
 def dataset_prompts(spark, folder):

@@ -88,8 +88,3 @@ def safe_markup(c) -> Column:
     tags = "|".join(SAFE_TAGS)
     return F.regexp_replace(escaped, rf"(?i)&lt;(/?)({tags})\s*(/?)&gt;", "<$1$2$3>")
 
-
-def sort_key_nulls_last(c, descending: bool = False) -> list[Column]:
-    """Struct fields that order ``c`` with nulls last inside ``array_sort``."""
-    x = _c(c)
-    return [x.isNull(), (-x) if descending else x]

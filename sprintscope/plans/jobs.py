@@ -110,7 +110,7 @@ def run_reports(
 
     reports = report_rows(fig, kind, v).join(todo_render.select("report_kind", "report_key"),
                                              ["report_kind", "report_key"], "left_semi").persist()
-    prompts = insight_prompts(reports, as_of=fig.as_of).withColumn("prompt_hash", prompt_hash())
+    prompts = insight_prompts(reports, report_date=fig.as_of_text).withColumn("prompt_hash", prompt_hash())
     logged = None
     if replies is not None:
         logged = insight_answers(replies).filter(F.col("report_kind") == kind)

@@ -23,11 +23,6 @@ from sprintscope.plans.teams import MANAGER_SPRINT_COLUMNS, manager_sprint_figur
 ROSTER_TYPE = "struct<count:bigint,names:array<string>>"
 
 
-def sorted_nulls_last(values) -> F.Column:
-    """Sort a string array ascending by code point with nulls last."""
-    return F.array_sort(values)
-
-
 def member_allocation_figures(base: DataFrame, keys=("manager", "assignee", "email"),
                               v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     agg = base.groupBy(*keys).agg(

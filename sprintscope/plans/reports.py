@@ -13,15 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sprintscope.config import DEFAULT_VOCABULARY, Vocabulary
+import datetime as _dt
+
+from sprintscope.config import DEFAULT_AS_OF, DEFAULT_VOCABULARY, Vocabulary
+from sprintscope.functions import sqltext as Q
 from sprintscope.functions import rules as R
 from sprintscope.functions.text import (
-    display_name,
     first_name,
     html_escape,
     long_date,
     number_text,
-    safe_markup,
 )
 from sprintscope.operators.latest import current_issues
 from sprintscope.operators.sprints import active_sprints, as_of_literal
@@ -66,6 +67,7 @@ class Figures:
     manager_sprints: DataFrame
     leaderboard: DataFrame
     as_of: Column
+    as_of_text: str
 
     @classmethod
     def build(cls, snapshots: DataFrame, plan: DataFrame, as_of=None,
@@ -85,6 +87,7 @@ class Figures:
             manager_sprints=_with_roster(ms, rosters, ("manager_name",)),
             leaderboard=member_leaderboard(snapshots, plan, as_of, v=v),
             as_of=as_of_literal(as_of),
+            as_of_text=report_date_text(as_of),
         )
 
     def persist(self) -> "Figures":
@@ -273,35 +276,40 @@ TABLE_FIELDS = (
 )
 
 
-def members_text(members: Column) -> Column:
-    """Aligned plain-text member table with a header line.
+def _cell(var: str, field: str, numeric: bool) -> str:
+    return Q.num(f"{var}.{field}") if numeric else f"coalesce({var}.{field}, '')"
+
+
+def members_text_sql(members: str = "members") -> str:
+    """SQL of the aligned plain-text member table with a header line.
 
     Every column is right-aligned to its widest cell (header included),
-    columns are separated by two spaces, lines carry no trailing spaces.
+    columns are separated by two spaces, lines carry no trailing spaces and
+    are joined by line feeds.  The widths are computed once per table and
+    bound to ``w`` through a one-element ``transform``.
     """
-    def cell(m, field, numeric):
-        v = m[field]
-        return number_text(v.cast("double")) if numeric else F.coalesce(v, F.lit(""))
+    widths = ", ".join(
+        f"greatest({len(h)}, coalesce(array_max(transform({members}, m -> length({_cell('m', f, n)}))), 0))"
+        for h, f, n in TABLE_FIELDS
+    )
 
-    def cell_length(field, numeric):
-        return lambda m: F.length(cell(m, field, numeric))
+    def line(cells):
+        padded = ", ".join(f"lpad({c}, w[{i}], ' ')" for i, c in enumerate(cells))
+        return f"regexp_replace(concat_ws('  ', {padded}), ' +$', '')"
 
-    widths = []
-    for header, field, numeric in TABLE_FIELDS:
-        lengths = F.transform(members, cell_length(field, numeric))
-        widths.append(F.greatest(F.lit(len(header)), F.coalesce(F.array_max(lengths), F.lit(0))))
+    header = line([Q.lit(h) for h, _, _ in TABLE_FIELDS])
+    body = f"transform({members}, m -> {line([_cell('m', f, n) for _, f, n in TABLE_FIELDS])})"
+    table = f"array_join(concat(array({header}), {body}), {Q.lit(chr(10))})"
+    return f"element_at(transform(array(array({widths})), w -> {table}), 1)"
 
-    def line(cells):
-        padded = [F.lpad(c, w, " ") for c, w in zip(cells, widths)]
-        return F.regexp_replace(F.concat_ws("  ", *padded), " +$", "")
 
-    header = line([F.lit(h) for h, _, _ in TABLE_FIELDS])
-    rows = F.transform(members, lambda m: line([cell(m, f, n) for _, f, n in TABLE_FIELDS]))
-    return F.array_join(F.concat(F.array(header), rows), "\n")
+def members_text(members: str = "members") -> Column:
+    """The aligned member table of the array column ``members``."""
+    return F.expr(members_text_sql(members))
 
 
 def members_text_table(reports: DataFrame) -> DataFrame:
-    return reports.select("report_kind", "report_key", members_text(F.col("members")).alias("text"))
+    return reports.select("report_kind", "report_key", members_text().alias("text"))
 
 
 PROMPT_INTRO = (
@@ -315,50 +323,58 @@ PROMPT_REQUEST = (
 )
 
 
-def prompt_text(rate_basis: str = "issues", as_of: Column | None = None) -> Column:
-    """The commentary prompt over a report row in the common shape."""
+def prompt_sql(rate_basis: str = "issues", report_date: str = "") -> str:
+    """SQL of the commentary prompt over a report row in the common shape."""
     rate_label = (
         "Completion rate (done points per assigned point, %)" if rate_basis == "points"
         else "Completion rate (done issues per assigned point, %)"
     )
 
-    def n(c):
-        return number_text(F.col(c).cast("double"))
-
     def line(label, value):
-        return F.concat(F.lit(label + ": "), value, F.lit("\n"))
-
-    parts = [
-        F.lit(PROMPT_INTRO + "\n\n"),
-        line("Sprint name", F.coalesce(F.col("sprint_name"), F.lit(""))),
-        line("Sprint start date", F.coalesce(F.col("start_text"), F.lit(""))),
-        line("Report date", F.date_format(as_of if as_of is not None else as_of_literal(None), "yyyy-MM-dd HH:mm:ss 'UTC'")),
-        line("Team capacity (points)", n("team_capacity")),
-        line("Assigned points", n("assigned_points")),
-        line("Team members", n("team_members_count")),
-        line("Issues", n("total_issues_count")),
-        line("Completed issues", n("completed_issues_count")),
-        line("Scope creep (issues added after day 5)", n("scope_creep")),
-        line("High priority issues", n("high_priority_count")),
-        line("Medium priority issues", n("medium_priority_count")),
-        line("Low priority issues", n("low_priority_count")),
-        line("Stories", n("stories_count")),
-        line("Tasks", n("tasks_count")),
-        line("Bugs", n("bugs_count")),
-        line("Other issue types", n("others_count")),
-        line(rate_label, n("completion_rate")),
-        line("Capacity utilisation (%)", n("team_capacity_utilization")),
-        line("Allocation status", F.coalesce(F.col("team_allocation_status"), F.lit(""))),
-        line("Unused capacity (points)", n("unused_capacity")),
-        F.lit("\nTeam members:\n"),
-        members_text(F.col("members")),
-        F.lit("\n\n" + PROMPT_REQUEST),
+        return f"{Q.lit(label + ': ')}, {value}, {Q.lit(chr(10))}"
+
+    lines = [
+        Q.lit(PROMPT_INTRO + "\n\n".replace("\\n", chr(10))),
+        line("Sprint name", "coalesce(sprint_name, '')"),
+        line("Sprint start date", "coalesce(start_text, '')"),
+        line("Report date", Q.lit(report_date)),
+        line("Team capacity (points)", Q.num("team_capacity")),
+        line("Assigned points", Q.num("assigned_points")),
+        line("Team members", Q.num("team_members_count")),
+        line("Issues", Q.num("total_issues_count")),
+        line("Completed issues", Q.num("completed_issues_count")),
+        line("Scope creep (issues added after day 5)", Q.num("scope_creep")),
+        line("High priority issues", Q.num("high_priority_count")),
+        line("Medium priority issues", Q.num("medium_priority_count")),
+        line("Low priority issues", Q.num("low_priority_count")),
+        line("Stories", Q.num("stories_count")),
+        line("Tasks", Q.num("tasks_count")),
+        line("Bugs", Q.num("bugs_count")),
+        line("Other issue types", Q.num("others_count")),
+        line(rate_label, Q.num("completion_rate")),
+        line("Capacity utilisation (%)", Q.num("team_capacity_utilization")),
+        line("Allocation status", "coalesce(team_allocation_status, '')"),
+        line("Unused capacity (points)", Q.num("unused_capacity")),
+        Q.lit(chr(10) + "Team members:" + chr(10)),
+        members_text_sql(),
+        Q.lit(chr(10) + chr(10) + PROMPT_REQUEST),
     ]
-    return F.concat(*parts)
+    return "concat(" + ", ".join(lines) + ")"
+
+
+def insight_prompts(reports: DataFrame, rate_basis: str = "issues", report_date: str | None = None) -> DataFrame:
+    """The commentary prompt per report row."""
+    date_text = report_date if report_date is not None else report_date_text(None)
+    return reports.select("report_kind", "report_key", F.expr(prompt_sql(rate_basis, date_text)).alias("prompt"))
 
 
-def insight_prompts(reports: DataFrame, rate_basis: str = "issues", as_of: Column | None = None) -> DataFrame:
-    return reports.select("report_kind", "report_key", prompt_text(rate_basis, as_of).alias("prompt"))
+def report_date_text(as_of) -> str:
+    value = DEFAULT_AS_OF if as_of is None else as_of
+    if isinstance(value, str):
+        return value
+    if value.tzinfo is not None:
+        value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    return value.strftime("%Y-%m-%d %H:%M:%S UTC")
 
 
 # HTML ---------------------------------------------------------------------
@@ -374,47 +390,85 @@ PAGE_STYLE = (
 )
 
 
-def _figure_cell(label: str, value: Column) -> Column:
-    return F.concat(F.lit("<td><div class=\"fig\">"), value, F.lit(f"</div><div>{label}</div></td>"))
+def _figure_cell(label: str, value: str) -> str:
+    return ", ".join([Q.lit('<td><div class="fig">'), value, Q.lit("</div><div>" + label + "</div></td>")])
 
 
-def _breakdown(title: str, items: list[tuple[str, str]]) -> Column:
-    rows = [F.concat(F.lit(f"<tr><td>{label}</td><td>"), number_text(F.col(c).cast("double")), F.lit("</td></tr>"))
-            for label, c in items]
-    return F.concat(F.lit(f"<div class=\"card\"><h3>{title}</h3><table>"), *rows, F.lit("</table></div>"))
+def _breakdown(title: str, items: list[tuple[str, str]]) -> str:
+    rows = [", ".join([Q.lit("<tr><td>" + label + "</td><td>"), Q.num(c), Q.lit("</td></tr>")]) for label, c in items]
+    return ", ".join([Q.lit('<div class="card"><h3>' + title + "</h3><table>"), *rows, Q.lit("</table></div>")])
 
 
-def _card_html(m: Column) -> Column:
-    cap, pts = m["capacity"], m["assigned_points"]
-    width = F.when(cap > 0, F.least(F.coalesce(pts, F.lit(0.0)) / cap * F.lit(100.0), F.lit(100.0))).otherwise(F.lit(0.0))
-    return F.concat(
-        F.lit("<div class=\"card\"><b>"), html_escape(display_name(m["name"])), F.lit("</b>"),
-        F.when(m["sprint_name"].isNotNull(), F.concat(F.lit(" <small>"), html_escape(m["sprint_name"]), F.lit("</small>"))).otherwise(F.lit("")),
-        F.lit("<br><small>"), html_escape(m["email"]), F.lit("</small>"),
-        F.lit("<div>Capacity: "), number_text(cap), F.lit(" &middot; Assigned: "), number_text(pts),
-        F.lit(" &middot; Issues: "), number_text(m["total_issues"].cast("double")),
-        F.lit(" &middot; Completed: "), number_text(m["completed"]),
-        F.lit(" &middot; Rate: "), number_text(m["completion_rate"]), F.lit("</div>"),
-        F.lit("<div class=\"bar\"><div class=\"fill\" style=\"width:"), number_text(F.round(width, 1)),
-        F.lit("%\"></div></div></div>"),
+def card_sql(m: str) -> str:
+    """SQL of one member card for the struct expression ``m``."""
+    width = f"CASE WHEN {m}.capacity > 0 THEN least(coalesce({m}.assigned_points, 0D) / {m}.capacity * 100D, 100D) ELSE 0D END"
+    return Q.concat(
+        Q.lit('<div class="card"><b>'), Q.esc(Q.display(f"{m}.name")), Q.lit("</b>"),
+        f"CASE WHEN {m}.sprint_name IS NOT NULL THEN concat(' <small>', {Q.esc(f'{m}.sprint_name')}, '</small>') ELSE '' END",
+        Q.lit("<br><small>"), Q.esc(f"{m}.email"), Q.lit("</small>"),
+        Q.lit("<div>Capacity: "), Q.num(f"{m}.capacity"), Q.lit(" &middot; Assigned: "), Q.num(f"{m}.assigned_points"),
+        Q.lit(" &middot; Issues: "), Q.num(f"{m}.total_issues"),
+        Q.lit(" &middot; Completed: "), Q.num(f"{m}.completed"),
+        Q.lit(" &middot; Rate: "), Q.num(f"{m}.completion_rate"), Q.lit("</div>"),
+        Q.lit('<div class="bar"><div class="fill" style="width:'), Q.num(f"round({width}, 1)"),
+        Q.lit('%"></div></div></div>'),
     )
 
 
-def member_grid(members: Column) -> Column:
+def member_grid_sql(members: str = "members") -> str:
     """Member cards two to a row."""
-    n = F.size(members)
-    pairs = F.when(n > 0, F.sequence(F.lit(0), F.ceil(n / F.lit(2)).cast("int") - 1)).otherwise(
-        F.array().cast("array<int>")
+    n = f"size({members})"
+    pairs = f"CASE WHEN {n} > 0 THEN sequence(0, CAST(ceil({n} / 2) AS INT) - 1) ELSE CAST(array() AS ARRAY<INT>) END"
+    left = card_sql(f"element_at({members}, i * 2 + 1)")
+    right = f"CASE WHEN i * 2 + 2 <= {n} THEN {card_sql(f'element_at({members}, i * 2 + 2)')} ELSE '' END"
+    row = Q.concat(Q.lit("<tr><td>"), left, Q.lit("</td><td>"), right, Q.lit("</td></tr>"))
+    return Q.concat(Q.lit('<table class="members">'), f"array_join(transform({pairs}, i -> {row}), '')", Q.lit("</table>"))
+
+
+def member_grid(members: str = "members") -> Column:
+    return F.expr(member_grid_sql(members))
+
+
+def page_sql(rate_label: str = "Done issues per point") -> str:
+    util = "team_capacity_utilization"
+    bar = f"coalesce(CASE WHEN {util} IS NULL THEN NULL ELSE least({util}, 100D) END, 0D)"
+    band = "CASE WHEN completion_rate < 70 THEN 'danger' WHEN completion_rate < 90 THEN 'warning' ELSE 'success' END"
+    roster = (
+        "CASE WHEN overallocated_individuals.count > 0 THEN concat("
+        + Q.lit('<div class="card"><h3>Overallocated members</h3><p>') + ", "
+        + "array_join(transform(overallocated_individuals.names, x -> " + Q.esc("x") + "), ', '), "
+        + Q.lit("</p></div>") + ") ELSE '' END"
     )
-    rows = F.transform(
-        pairs,
-        lambda i: F.concat(
-            F.lit("<tr><td>"), _card_html(F.element_at(members, i * 2 + 1)), F.lit("</td><td>"),
-            F.when(i * 2 + 2 <= n, _card_html(F.element_at(members, i * 2 + 2))).otherwise(F.lit("")),
-            F.lit("</td></tr>"),
-        ),
+    dates = (
+        f"CASE WHEN start_text <> '' THEN concat('<div>', {Q.esc('start_text')}, ' &ndash; ', {Q.esc('end_text')}, "
+        "'</div>') ELSE '' END"
     )
-    return F.concat(F.lit("<table class=\"members\">"), F.array_join(rows, ""), F.lit("</table>"))
+    parts = [
+        Q.lit(f'<!DOCTYPE html><html><head><meta charset="utf-8"><style>{PAGE_STYLE}</style></head><body>'),
+        Q.lit('<div class="card"><h2>Sprint Performance Report: '), Q.esc("title"), Q.lit("</h2>"), dates,
+        Q.lit("<p>Hello "), Q.esc("first_name"), Q.lit(",</p></div>"),
+        Q.lit('<div class="card"><table class="figs"><tr>'),
+        _figure_cell("Team capacity", Q.num("team_capacity")),
+        _figure_cell("Assigned points", Q.num("assigned_points")),
+        Q.lit('<td><div class="fig '), band, Q.lit('">'), Q.num("completion_rate"),
+        Q.lit(f"%</div><div>{rate_label}</div></td>"),
+        _figure_cell("Capacity utilisation", f"concat({Q.num(util)}, '%')"),
+        Q.lit("</tr></table>"),
+        Q.lit('<div class="bar"><div class="fill" style="width:'), Q.num(bar), Q.lit('%"></div></div>'),
+        Q.lit("<p>Allocation: <b>"), Q.esc("team_allocation_status"), Q.lit("</b> &middot; Unused capacity: "),
+        Q.num("unused_capacity"), Q.lit(" &middot; Capacity verdict: "), Q.esc("capacity_insight"), Q.lit("</p></div>"),
+        _breakdown("Priority", [("High", "high_priority_count"), ("Medium", "medium_priority_count"),
+                                ("Low", "low_priority_count")]),
+        _breakdown("Issue types", [("Stories", "stories_count"), ("Tasks", "tasks_count"), ("Bugs", "bugs_count"),
+                                   ("Other", "others_count")]),
+        _breakdown("Delivery", [("Team members", "team_members_count"), ("Issues", "total_issues_count"),
+                                ("Completed issues", "completed_issues_count"), ("Scope creep", "scope_creep")]),
+        roster,
+        Q.lit('<div class="card"><h3>Team members</h3>'), member_grid_sql(), Q.lit("</div>"),
+        Q.lit('<div class="card"><h3>Insights</h3>'), Q.safe("commentary"), Q.lit("</div>"),
+        Q.lit("</body></html>"),
+    ]
+    return "concat(" + ", ".join(parts) + ")"
 
 
 def render_report(reports: DataFrame, answers: DataFrame, rate_label: str = "Done issues per point") -> DataFrame:
@@ -425,41 +479,7 @@ def render_report(reports: DataFrame, answers: DataFrame, rate_label: str = "Don
     """
     joined = reports.join(answers.select("report_kind", "report_key", "commentary"),
                           ["report_kind", "report_key"], "left")
-    util = F.col("team_capacity_utilization")
-    bar = F.coalesce(R.progress_width(util), F.lit(0.0))
-    band = R.completion_band(F.col("completion_rate"))
-    html = F.concat(
-        F.lit(f"<!DOCTYPE html><html><head><meta charset=\"utf-8\"><style>{PAGE_STYLE}</style></head><body>"),
-        F.lit("<div class=\"card\"><h2>Sprint Performance Report: "), html_escape(F.col("title")), F.lit("</h2>"),
-        F.when(F.col("start_text") != "", F.concat(F.lit("<div>"), html_escape(F.col("start_text")), F.lit(" &ndash; "),
-                                                    html_escape(F.col("end_text")), F.lit("</div>"))).otherwise(F.lit("")),
-        F.lit("<p>Hello "), html_escape(F.col("first_name")), F.lit(",</p></div>"),
-        F.lit("<div class=\"card\"><table class=\"figs\"><tr>"),
-        _figure_cell("Team capacity", number_text(F.col("team_capacity"))),
-        _figure_cell("Assigned points", number_text(F.col("assigned_points"))),
-        F.concat(F.lit("<td><div class=\"fig "), band, F.lit("\">"), number_text(F.col("completion_rate")),
-                 F.lit(f"%</div><div>{rate_label}</div></td>")),
-        _figure_cell("Capacity utilisation", F.concat(number_text(util), F.lit("%"))),
-        F.lit("</tr></table>"),
-        F.lit("<div class=\"bar\"><div class=\"fill\" style=\"width:"), number_text(bar), F.lit("%\"></div></div>"),
-        F.lit("<p>Allocation: <b>"), html_escape(F.col("team_allocation_status")), F.lit("</b> &middot; Unused capacity: "),
-        number_text(F.col("unused_capacity")), F.lit(" &middot; Capacity verdict: "), html_escape(F.col("capacity_insight")),
-        F.lit("</p></div>"),
-        _breakdown("Priority", [("High", "high_priority_count"), ("Medium", "medium_priority_count"),
-                                ("Low", "low_priority_count")]),
-        _breakdown("Issue types", [("Stories", "stories_count"), ("Tasks", "tasks_count"), ("Bugs", "bugs_count"),
-                                   ("Other", "others_count")]),
-        _breakdown("Delivery", [("Team members", "team_members_count"), ("Issues", "total_issues_count"),
-                                ("Completed issues", "completed_issues_count"), ("Scope creep", "scope_creep")]),
-        F.when(F.col("overallocated_individuals.count") > 0, F.concat(
-            F.lit("<div class=\"card\"><h3>Overallocated members</h3><p>"),
-            F.array_join(F.transform(F.col("overallocated_individuals.names"), lambda x: html_escape(x)), ", "),
-            F.lit("</p></div>"))).otherwise(F.lit("")),
-        F.lit("<div class=\"card\"><h3>Team members</h3>"), member_grid(F.col("members")), F.lit("</div>"),
-        F.lit("<div class=\"card\"><h3>Insights</h3>"), safe_markup(F.col("commentary")), F.lit("</div>"),
-        F.lit("</body></html>"),
-    )
-    return joined.select("report_kind", "report_key", html.alias("html"))
+    return joined.select("report_kind", "report_key", F.expr(page_sql(rate_label)).alias("html"))
 
 
 ADVICE = (

@@ -99,8 +99,8 @@ def test_members_text_table_alignment(spark):
     schema = ("members array<struct<name:string,email:string,sprint_name:string,capacity:double,"
               "assigned_points:double,total_issues:bigint,completed:double,completion_rate:double>>")
     df = spark.createDataFrame([([(m[0], None, None, m[1], m[2], m[3], m[4], m[5]) for m in members],)], schema)
-    text = df.select(members_text(F.col("members")).alias("t")).first().t
+    text = df.select(members_text("members").alias("t")).first().t
     assert text == _python_table(members)
     assert len(text.split("\n")) == len(members) + 1
-    grid = df.select(member_grid(F.col("members")).alias("g")).first().g
+    grid = df.select(member_grid("members").alias("g")).first().g
     assert grid.count("<tr>") == 2 and grid.count('class="card"') == 3
