@@ -104,3 +104,31 @@ def test_members_text_table_alignment(spark):
     assert len(text.split("\n")) == len(members) + 1
     grid = df.select(member_grid("members").alias("g")).first().g
     assert grid.count("<tr>") == 2 and grid.count('class="card"') == 3
+
+
+def test_dataset_prompts_embed_parsed_records(spark):
+    from sprintscope import catalog
+    from sprintscope.plans.details import assignee_rollup
+    from sprintscope.operators.latest import issue_details
+    from sprintscope.operators.sprints import active_sprints
+    from sprintscope.plans.members import manager_sprint_nested
+    from sprintscope.sources.tables import read_inputs
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    t = read_inputs(spark, folder)
+    prompts = {r.manager_name: r for r in catalog.dataset_prompts(spark, folder).collect()}
+    nested = manager_sprint_nested(t["snapshots"], t["plan"], active_sprints(t["snapshots"])).collect()
+    assert set(prompts) == {r.manager_name for r in nested}
+    for manager, row in prompts.items():
+        records = json.loads(row.metrics_json)
+        mine = sorted((r for r in nested if r.manager_name == manager), key=lambda r: r.sprint_name)
+        assert [r["sprint_name"] for r in records] == [r.sprint_name for r in mine]
+        assert [r["assigned_points"] for r in records] == [r.assigned_points for r in mine]
+        assert records[0]["sprint_start_date"].endswith("Z") and "T" in records[0]["sprint_start_date"]
+        assert len(records[0]["team_members_performance"]) == len(mine[0].team_members_performance)
+        assert row.metrics_json in row.prompt and row.rollup_json in row.prompt
+        rollup = json.loads(row.rollup_json)
+        expected = assignee_rollup(issue_details(t["snapshots"], manager=manager)).collect()
+        assert sorted(r["assignee"] for r in rollup) == sorted(r.assignee for r in expected)
+        assert [r["assignee"] for r in rollup] == sorted(r["assignee"] for r in rollup)

@@ -1,5 +1,5 @@
-"""Every query with reference SQL matches it on the sf0.01 tables and on the
-small table copy with nulls, repeated rows and repeated keys."""
+"""Every query with a DuckDB statement of its result matches it on the sf0.01
+tables and on the small table copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ ORACLES = oracle_files()
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, name, folder_name):
+def test_matches_sql_statement(spark, name, folder_name):
     folder = data_dir(folder_name)
     df = getattr(catalog, name)(spark, folder)
     ok, message = compare(df, folder, ORACLES[name].read_text())
