@@ -38,7 +38,7 @@ from sprintscope.plans.reports import (
     run_summary,
 )
 from sprintscope.schemas import OUTBOX_COLUMNS
-from sprintscope.session import checkpoint_root
+from sprintscope.session import checkpoint_root, materialize
 from sprintscope.sources.outbox import as_date, read_outbox, write_outbox
 
 
@@ -88,9 +88,9 @@ def run_reports(
     checkpoint_root(spark)
     day = as_date(run_date)
     fig.persist()
-    resolved = subjects_with_recipients(fig, rules, contacts, override, default_address).filter(
+    resolved = materialize(subjects_with_recipients(fig, rules, contacts, override, default_address).filter(
         F.col("report_kind") == kind
-    ).persist()
+    ))
     summary = run_summary(resolved).filter(F.col("report_kind") == kind)
     skipped = resolved.filter(~F.col("has_members") | (F.size("recipients") == 0)).select(
         "report_kind", "report_key", "has_members", "recipients"
@@ -108,8 +108,9 @@ def run_reports(
         )
         todo_render = todo.join(kept.select("report_key"), "report_key", "left_anti")
 
-    reports = report_rows(fig, kind, v).join(todo_render.select("report_kind", "report_key"),
-                                             ["report_kind", "report_key"], "left_semi").persist()
+    reports = materialize(report_rows(fig, kind, v).join(todo_render.select("report_kind", "report_key"),
+                                                         ["report_kind", "report_key"], "left_semi"))
+    fig.unpersist()
     prompts = insight_prompts(reports, report_date=fig.as_of_text).withColumn("prompt_hash", prompt_hash())
     logged = None
     if replies is not None:
@@ -128,11 +129,8 @@ def run_reports(
         old = build_outbox(again.select("report_kind", "report_key", "html"), todo, day, sender)
         # The kept rows are read from the partition this write replaces, so the
         # result is materialised in the checkpoint folder first.
-        final = final.unionByName(old.select(*OUTBOX_COLUMNS)).persist().checkpoint()
+        final = materialize(final.unionByName(old.select(*OUTBOX_COLUMNS)))
     write_outbox(final, outbox_path)
-    reports.unpersist()
-    resolved.unpersist()
-    fig.unpersist()
     return ReportRun(outbox=read_outbox(spark, outbox_path, day, kind), summary=summary, skipped=skipped)
 
 

@@ -33,6 +33,7 @@ from sprintscope.plans.members import (
     member_leaderboard,
     roster,
 )
+from sprintscope.session import materialize
 from sprintscope.plans.teams import (
     manager_figures,
     manager_sprint_figures,
@@ -71,10 +72,22 @@ class Figures:
 
     @classmethod
     def build(cls, snapshots: DataFrame, plan: DataFrame, as_of=None,
-              v: Vocabulary = DEFAULT_VOCABULARY) -> "Figures":
+              v: Vocabulary = DEFAULT_VOCABULARY, materialized: bool = False) -> "Figures":
+        """Figure sets of one run.
+
+        With ``materialized`` the shared bases (active sprints, current issues,
+        strict base, leaderboard) are computed once into the shared checkpoint
+        folder and every figure set is derived from them, as a scheduled job
+        wants; otherwise everything stays one lazy plan.
+        """
         sprints = active_sprints(snapshots, as_of)
+        if materialized:
+            sprints = materialize(sprints)
         base = current_issues(snapshots, plan, as_of, sprints=sprints, v=v)
         strict = current_issues(snapshots, plan, as_of, strict=True, sprints=sprints, v=v)
+        leaderboard = member_leaderboard(snapshots, plan, as_of, v=v)
+        if materialized:
+            base, strict, leaderboard = materialize(base), materialize(strict), materialize(leaderboard)
         ms = manager_sprint_figures(strict, plan, sprints, v)
         rosters = roster(member_allocation_figures(strict, v=v)).withColumnRenamed("manager", "manager_name")
         return cls(
@@ -85,7 +98,7 @@ class Figures:
             members=member_figures(base, v),
             managers=manager_figures(strict, plan, sprints, v),
             manager_sprints=_with_roster(ms, rosters, ("manager_name",)),
-            leaderboard=member_leaderboard(snapshots, plan, as_of, v=v),
+            leaderboard=leaderboard,
             as_of=as_of_literal(as_of),
             as_of_text=report_date_text(as_of),
         )

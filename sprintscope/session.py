@@ -54,3 +54,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    The result reads from the checkpoint files, so later stages plan against
+    a small relation instead of the whole lineage, and a lost executor does
+    not force a recomputation.  The data is cached while the checkpoint is
+    written so it is computed only once.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist()
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved
