@@ -40,3 +40,25 @@ def for_scope(df: DataFrame, key: str, value) -> DataFrame:
 def distinct_versions(df: DataFrame, cols: Sequence[str] = DEFAULT_VERSION_COLUMNS) -> DataFrame:
     """Distinct value tuples over ``cols``; nulls compare equal, text exactly."""
     return df.select(*cols).distinct()
+
+
+REPORT_ORDERS = {
+    "sprint": ("sprint_name",),
+    "manager": ("manager",),
+    "sprint_assignee": ("sprint_name", "assignee"),
+}
+
+
+def order_report(df: DataFrame, by: str) -> DataFrame:
+    """Final ordering of a result for display: by sprint, by manager, by sprint and
+    assignee, or by completion rate descending (``by='rate'``); every column of
+    the row breaks remaining ties, so the order is total."""
+    if by == "rate":
+        lead = [F.col("completion_rate").desc_nulls_last()]
+        used = {"completion_rate"}
+    else:
+        lead = [F.col(c).asc_nulls_last() for c in REPORT_ORDERS[by]]
+        used = set(REPORT_ORDERS[by])
+    rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in used
+            and not str(df.schema[c].dataType).startswith(("ArrayType", "MapType", "StructType"))]
+    return df.orderBy(*lead, *rest)

@@ -228,13 +228,18 @@ def distinct_capacity_query(snapshots: DataFrame, plan: DataFrame, names,
 
 
 def manager_sprint_nested(snapshots: DataFrame, plan: DataFrame, names,
+                          capacity: str = "distinct", members_per_sprint: bool = False,
                           v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Manager and sprint figures for named sprints, members nested best rate first.
 
-    Rows are distinct tuples of the paired rows (no newest-row pick).  Team
-    capacity sums the distinct capacity values of the manager across all
-    named sprints; member figures also span all named sprints.
+    Rows are distinct tuples of the paired rows (no newest-row pick).  By
+    default team capacity sums the distinct capacity values of the manager
+    across all named sprints and member figures span all named sprints;
+    ``capacity="plan"`` sums the manager's plan rows of each sprint instead,
+    and ``members_per_sprint`` computes member figures within each sprint.
     """
+    if capacity not in ("distinct", "plan"):
+        raise ValueError("capacity must be 'distinct' or 'plan'")
     tuples = named_sprint_pairs(snapshots, plan, names, v).select(*NESTED_TUPLE_COLUMNS).distinct()
     figures = tuples.groupBy("manager", "sprint_name").agg(
         *R.sprint_bounds(),
@@ -244,8 +249,17 @@ def manager_sprint_nested(snapshots: DataFrame, plan: DataFrame, names,
         R.completed_points(v).alias("completed_points"),
         *R.mix(v),
     )
-    capacity = tuples.groupBy("manager").agg(F.sum_distinct("capacity").alias("team_capacity"))
-    members = tuples.groupBy("manager", "assignee", "email").agg(
+    if capacity == "plan":
+        chosen = sprint_name_frame(snapshots, names)
+        team_cap = plan.join(chosen.select(F.col("sprint_name").alias("current_sprint")), "current_sprint",
+                             "left_semi").groupBy("manager", F.col("current_sprint").alias("sprint_name")).agg(
+            F.sum("total_capacity_story_points").alias("team_capacity"))
+        cap_keys = ["manager", "sprint_name"]
+    else:
+        team_cap = tuples.groupBy("manager").agg(F.sum_distinct("capacity").alias("team_capacity"))
+        cap_keys = ["manager"]
+    member_keys = ["manager", "sprint_name"] if members_per_sprint else ["manager"]
+    members = tuples.groupBy(*member_keys, "assignee", "email").agg(
         F.max("capacity").alias("capacity_points"),
         R.assigned_points(),
         R.completed_points(v).alias("completed_story_points"),
@@ -263,14 +277,14 @@ def manager_sprint_nested(snapshots: DataFrame, plan: DataFrame, names,
         F.col("individual_name").isNull().alias("k3"), F.col("individual_name").alias("k4"),
         F.col("email").isNull().alias("k5"), F.col("email").alias("k6"),
     )
-    nested = members.groupBy("manager").agg(
+    nested = members.groupBy(*member_keys).agg(
         F.count_if(F.col("individual_allocation_status") == "OVERALLOCATED").alias("overallocated_individuals_count"),
         F.transform(
             F.array_sort(F.collect_list(F.struct(order_key.alias("key"), entry.alias("m")))),
             lambda x: x["m"],
         ).alias("team_members_performance"),
     )
-    out = figures.join(capacity, "manager", "left").join(nested, "manager", "left")
+    out = figures.join(team_cap, cap_keys, "left").join(nested, member_keys, "left")
     out = (
         out.withColumn("team_efficiency", R.point_completion_rate("completed_points", "assigned_points"))
         .withColumn("team_capacity_utilization", R.capacity_utilization("assigned_points", "team_capacity"))
