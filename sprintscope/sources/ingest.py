@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sprintscope.schemas import PLAN_COLUMNS, PLAN_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+from sprintscope.session import materialize
 from sprintscope.sources.outbox import path_exists
 
 FILE_PARTITION = "ingest_file"
@@ -99,7 +100,8 @@ def snapshot_ingest(
         F.concat_ws("; ", F.array_compact(F.array(*missing, *failures))).alias("_reason"),
         F.to_json(F.struct(*[F.col(c) for c in raw.columns if c != FILE_PARTITION])).alias("_raw"),
         F.col("_metadata.file_path").alias("_source"),
-    ).checkpoint()
+    )
+    checked = materialize(checked)
     good = checked.filter(F.col("_reason") == "").select(*SNAPSHOT_COLUMNS, FILE_PARTITION)
     bad = checked.filter(F.col("_reason") != "").select(
         F.col("_reason").alias("reason"), F.col("_source").alias("source_file"), F.col("_raw").alias("raw_row"),
@@ -134,11 +136,11 @@ def plan_ingest(
     checked = raw.select(*typed, F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("_raw"),
                          *[f.alias(f"_f{i}") for i, f in enumerate(failures)])
     reason = F.concat_ws("; ", F.array_compact(F.array(*checks, *[F.col(f"_f{i}") for i in range(len(failures))])))
-    checked = checked.withColumn("_reason", reason).checkpoint()
+    checked = materialize(checked.withColumn("_reason", reason))
     good = checked.filter(F.col("_reason") == "").select(*PLAN_COLUMNS)
     bad = checked.filter(F.col("_reason") != "").select(F.col("_reason").alias("reason"), F.col("_raw").alias("raw_row"))
     good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("current_sprint").parquet(plan_path)
-    bad.write.mode("append").parquet(quarantine_path)
+    bad.write.mode("overwrite").parquet(quarantine_path)
     return read_plan_table(spark, plan_path)
 
 
