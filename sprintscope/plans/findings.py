@@ -15,7 +15,7 @@ from sprintscope.functions import rules as R
 from sprintscope.functions.text import display_name
 from sprintscope.operators.latest import current_issues
 from sprintscope.operators.sprints import as_of_literal
-from sprintscope.plans.teams import member_figures, sprint_figures
+from sprintscope.plans.teams import MEMBER_KEYS, member_figures, member_level, sprint_figures
 
 
 def delivery_summary(snapshots: DataFrame, plan: DataFrame, as_of=None,
@@ -59,7 +59,8 @@ def top_workloads_query(snapshots: DataFrame, plan: DataFrame, as_of=None, k: in
 
 def _sprint_and_members(snapshots, plan, as_of, v):
     base = current_issues(snapshots, plan, as_of, v=v)
-    return sprint_figures(base, plan, v), member_figures(base, v)
+    level = member_level(base, MEMBER_KEYS, v)
+    return sprint_figures(base, plan, v, level=level), member_figures(base, v, level=level)
 
 
 def completion_bands(snapshots: DataFrame, plan: DataFrame, as_of=None,

@@ -18,18 +18,25 @@ from sprintscope.functions.text import normalize_id
 from sprintscope.operators.filters import exclude_backlog, require_non_blank
 from sprintscope.operators.latest import current_issues
 from sprintscope.operators.sprints import active_sprints, in_sprints, sprint_name_frame
-from sprintscope.plans.teams import MANAGER_SPRINT_COLUMNS, manager_sprint_figures
+from sprintscope.plans.teams import (
+    MANAGER_SPRINT_COLUMNS,
+    STRICT_MEMBER_KEYS,
+    manager_sprint_figures,
+    member_level,
+)
 
 ROSTER_TYPE = "struct<count:bigint,names:array<string>>"
 
 
 def member_allocation_figures(base: DataFrame, keys=("manager", "assignee", "email"),
-                              v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    agg = base.groupBy(*keys).agg(
-        F.max("member_capacity").alias("capacity_points"),
-        R.assigned_points(),
-        R.completed_points(v).alias("completed_story_points"),
-        R.completed_issues(v),
+                              v: Vocabulary = DEFAULT_VOCABULARY, level: DataFrame | None = None) -> DataFrame:
+    """Member allocation over ``keys``, rolled up from the per-sprint member level."""
+    level = member_level(base, STRICT_MEMBER_KEYS, v) if level is None else level
+    agg = level.groupBy(*keys).agg(
+        F.max("individual_capacity").alias("capacity_points"),
+        F.sum("assigned_points").alias("assigned_points"),
+        F.sum("done_points_or_zero").alias("completed_story_points"),
+        F.sum("completed_issues_count").alias("completed_issues_count"),
     )
     return (
         agg.withColumn("rate_of_completion", R.issue_completion_rate("completed_issues_count", "assigned_points"))
@@ -92,13 +99,14 @@ def manager_sprint_metrics(snapshots: DataFrame, plan: DataFrame, as_of=None,
     """
     sprints = active_sprints(snapshots, as_of)
     base = current_issues(snapshots, plan, as_of, strict=True, sprints=sprints, v=v)
-    figures = manager_sprint_figures(base, plan, sprints, v)
+    level = member_level(base, STRICT_MEMBER_KEYS, v)
+    figures = manager_sprint_figures(base, plan, sprints, v, level=level)
     if members_per_sprint:
-        alloc = member_allocation_figures(base, ("manager", "sprint_name", "assignee", "email"), v)
+        alloc = member_allocation_figures(base, ("manager", "sprint_name", "assignee", "email"), v, level=level)
         rosters = roster(alloc, ("manager", "sprint_name")).withColumnRenamed("manager", "manager_name")
         out = _with_roster(figures, rosters, ("manager_name", "sprint_name"))
     else:
-        alloc = member_allocation_figures(base, v=v)
+        alloc = member_allocation_figures(base, v=v, level=level)
         rosters = roster(alloc).withColumnRenamed("manager", "manager_name")
         out = _with_roster(figures, rosters, ("manager_name",))
     return out.select(*MANAGER_SPRINT_COLUMNS, "overallocated_individuals")

@@ -35,7 +35,10 @@ from sprintscope.plans.members import (
 )
 from sprintscope.session import materialize
 from sprintscope.plans.teams import (
+    MEMBER_KEYS,
+    STRICT_MEMBER_KEYS,
     manager_figures,
+    member_level,
     manager_sprint_figures,
     member_figures,
     sprint_figures,
@@ -88,14 +91,17 @@ class Figures:
         leaderboard = member_leaderboard(snapshots, plan, as_of, v=v)
         if materialized:
             base, strict, leaderboard = materialize(base), materialize(strict), materialize(leaderboard)
-        ms = manager_sprint_figures(strict, plan, sprints, v)
-        rosters = roster(member_allocation_figures(strict, v=v)).withColumnRenamed("manager", "manager_name")
+        level = member_level(base, MEMBER_KEYS, v)
+        strict_level = member_level(strict, STRICT_MEMBER_KEYS, v)
+        ms = manager_sprint_figures(strict, plan, sprints, v, level=strict_level)
+        rosters = roster(member_allocation_figures(strict, v=v, level=strict_level)).withColumnRenamed(
+            "manager", "manager_name")
         return cls(
             sprints=sprints,
             base=base,
             strict=strict,
-            teams=sprint_figures(base, plan, v),
-            members=member_figures(base, v),
+            teams=sprint_figures(base, plan, v, level=level),
+            members=member_figures(base, v, level=level),
             managers=manager_figures(strict, plan, sprints, v),
             manager_sprints=_with_roster(ms, rosters, ("manager_name",)),
             leaderboard=leaderboard,

@@ -53,18 +53,54 @@ def _team_rates(df: DataFrame, rate_name: str, under: float, unused: float, rate
     )
 
 
-def sprint_figures(base: DataFrame, plan: DataFrame, v: Vocabulary = DEFAULT_VOCABULARY,
-                   rate_basis: str = "issues") -> DataFrame:
-    """Sprint health over a base of current issues (see ``sprint_metrics``)."""
-    agg = base.groupBy("sprint_name").agg(
-        *R.sprint_bounds(),
-        R.assigned_points(),
-        *R.team_counts(),
+def member_level(base: DataFrame, keys, v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Pre-aggregate the base per member grain (``keys`` include the sprint).
+
+    The base holds one row per issue and sprint, so within a group holding
+    the sprint each row is a distinct issue: issue counts are row counts and
+    every coarser figure (sprint, manager and sprint, member across sprints)
+    is a sum, min or max of these rows.  The large base is shuffled once,
+    after map-side combining, and a sprint holding many rows is spread over
+    its members.
+    """
+    sp = F.col("story_points")
+    return base.groupBy(*keys).agg(
+        F.min("sprint_start_date").alias("sprint_start_date"),
+        F.max("sprint_end_date").alias("sprint_end_date"),
+        F.max("member_capacity").alias("individual_capacity"),
+        F.sum(sp).alias("assigned_points"),
+        F.count(F.lit(1)).alias("total_issues_count"),
         R.completed_issues(v),
-        F.coalesce(F.sum(F.when(R.is_done(v), F.col("story_points"))), F.lit(0.0)).alias("completed_points"),
+        F.sum(F.when(R.is_done(v), sp)).alias("done_points"),
+        F.sum(F.when(R.is_done(v), sp).otherwise(F.lit(0.0))).alias("done_points_or_zero"),
         R.scope_creep(v),
         *R.mix(v),
     )
+
+
+def _roll_up(level: DataFrame, keys) -> DataFrame:
+    """Team figures of ``keys`` from member-level rows."""
+    return level.groupBy(*keys).agg(
+        F.min("sprint_start_date").alias("sprint_start_date"),
+        F.max("sprint_end_date").alias("sprint_end_date"),
+        F.sum("assigned_points").alias("assigned_points"),
+        F.count_distinct("assignee").alias("team_members_count"),
+        F.sum("total_issues_count").alias("total_issues_count"),
+        F.sum("completed_issues_count").alias("completed_issues_count"),
+        F.coalesce(F.sum("done_points"), F.lit(0.0)).alias("completed_points"),
+        F.sum("scope_creep").alias("scope_creep"),
+        *[F.sum(c).alias(c) for c in R.MIX_COLUMNS],
+    )
+
+
+MEMBER_KEYS = ("sprint_name", "assignee", "email", "manager")
+
+
+def sprint_figures(base: DataFrame, plan: DataFrame, v: Vocabulary = DEFAULT_VOCABULARY,
+                   rate_basis: str = "issues", level: DataFrame | None = None) -> DataFrame:
+    """Sprint health over a base of current issues (see ``sprint_metrics``)."""
+    level = member_level(base, MEMBER_KEYS, v) if level is None else level
+    agg = _roll_up(level, ["sprint_name"])
     cap = plan.groupBy(F.col("current_sprint").alias("sprint_name")).agg(
         F.sum("total_capacity_story_points").alias("team_capacity")
     )
@@ -112,16 +148,14 @@ def manager_metrics(snapshots: DataFrame, plan: DataFrame, as_of=None,
     return manager_figures(base, plan, sprints, v).select(*MANAGER_METRIC_COLUMNS)
 
 
+STRICT_MEMBER_KEYS = ("manager", "sprint_name", "assignee", "email")
+
+
 def manager_sprint_figures(base: DataFrame, plan: DataFrame, sprints: DataFrame,
-                           v: Vocabulary = DEFAULT_VOCABULARY, rate_basis: str = "issues") -> DataFrame:
-    agg = base.groupBy("manager", "sprint_name").agg(
-        *R.sprint_bounds(),
-        R.assigned_points(),
-        *R.team_counts(),
-        R.completed_issues(v),
-        F.coalesce(F.sum(F.when(R.is_done(v), F.col("story_points"))), F.lit(0.0)).alias("completed_points"),
-        *R.mix(v),
-    )
+                           v: Vocabulary = DEFAULT_VOCABULARY, rate_basis: str = "issues",
+                           level: DataFrame | None = None) -> DataFrame:
+    level = member_level(base, STRICT_MEMBER_KEYS, v) if level is None else level
+    agg = _roll_up(level, ["manager", "sprint_name"])
     cap = team_capacity(plan, sprints).withColumnRenamed("current_sprint", "sprint_name")
     joined = agg.join(cap, ["manager", "sprint_name"], "left")
     return _team_rates(joined, "team_efficiency", v.roster_under, v.roster_unused, rate_basis).withColumnRenamed(
@@ -129,15 +163,10 @@ def manager_sprint_figures(base: DataFrame, plan: DataFrame, sprints: DataFrame,
     )
 
 
-def member_figures(base: DataFrame, v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    agg = base.groupBy("sprint_name", "assignee", "email", "manager").agg(
-        F.max("member_capacity").alias("individual_capacity"),
-        R.assigned_points(),
-        F.count_distinct("issue_key").alias("total_issues_count"),
-        R.completed_issues(v),
-        *R.mix(v),
-    )
-    return agg.withColumn(
+def member_figures(base: DataFrame, v: Vocabulary = DEFAULT_VOCABULARY,
+                   level: DataFrame | None = None) -> DataFrame:
+    level = member_level(base, MEMBER_KEYS, v) if level is None else level
+    return level.withColumn(
         "completion_rate", R.issue_completion_rate("completed_issues_count", "assigned_points")
     ).select(*MEMBER_SPRINT_COLUMNS)
 
