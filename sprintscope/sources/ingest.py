@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sprintscope.schemas import PLAN_COLUMNS, PLAN_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+from sprintscope.operators.sizing import broadcast_if_small
 from sprintscope.session import materialize
 from sprintscope.sources.outbox import path_exists
 
@@ -85,11 +86,14 @@ def snapshot_ingest(
     raw = _read_raw(spark, paths, fmt, SNAPSHOT_SCHEMA)
     file_id = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_size"),
                          F.col("_metadata.file_modification_time")).cast("string")
-    raw = raw.withColumn(FILE_PARTITION, file_id)
+    raw = raw.withColumn(FILE_PARTITION, file_id).withColumn("_source", F.col("_metadata.file_path"))
     done = _existing_partitions(spark, table_path, FILE_PARTITION) | _existing_partitions(
         spark, quarantine_path, FILE_PARTITION)
     if done:
-        raw = raw.filter(~F.col(FILE_PARTITION).isin(*sorted(done)))
+        # The loaded-file list grows with every extract, so it is joined, not
+        # inlined as literals; it is broadcast only when a bounded count allows.
+        loaded = spark.createDataFrame([(d,) for d in sorted(done)], f"{FILE_PARTITION} string")
+        raw = raw.join(broadcast_if_small(loaded), FILE_PARTITION, "left_anti")
     typed, failures = _typed(raw, SNAPSHOT_SCHEMA)
     missing = [
         F.when(F.col("issue_key").isNull(), F.lit("missing issue_key")),
@@ -98,8 +102,8 @@ def snapshot_ingest(
     checked = raw.select(
         *typed, F.col(FILE_PARTITION),
         F.concat_ws("; ", F.array_compact(F.array(*missing, *failures))).alias("_reason"),
-        F.to_json(F.struct(*[F.col(c) for c in raw.columns if c != FILE_PARTITION])).alias("_raw"),
-        F.col("_metadata.file_path").alias("_source"),
+        F.to_json(F.struct(*[F.col(c) for c in raw.columns if c not in (FILE_PARTITION, "_source")])).alias("_raw"),
+        F.col("_source"),
     )
     checked = materialize(checked)
     good = checked.filter(F.col("_reason") == "").select(*SNAPSHOT_COLUMNS, FILE_PARTITION)
