@@ -57,20 +57,18 @@ def top_workloads_query(snapshots: DataFrame, plan: DataFrame, as_of=None, k: in
     return top_workloads(member_figures(current_issues(snapshots, plan, as_of)), k)
 
 
-def _sprint_and_members(snapshots, plan, as_of, v):
-    base = current_issues(snapshots, plan, as_of, v=v)
-    level = member_level(base, MEMBER_KEYS, v)
-    return sprint_figures(base, plan, v, level=level), member_figures(base, v, level=level)
-
-
 def completion_bands(snapshots: DataFrame, plan: DataFrame, as_of=None,
                      v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """Completion band by rate, capped utilisation bar and the widest capped member bar."""
-    teams, members = _sprint_and_members(snapshots, plan, as_of, v)
+    """Completion band by rate, capped utilisation bar and the widest capped member bar.
+
+    The member bar is an extra aggregate of the sprint roll-up over member rows,
+    so the base is computed once.
+    """
     a, c = F.col("assigned_points"), F.col("individual_capacity")
     member_bar = F.when((c > 0) & a.isNotNull(), F.least(a / c * F.lit(100.0), F.lit(100.0)))
-    bars = members.groupBy("sprint_name").agg(F.max(member_bar).alias("member_bar_max"))
-    return teams.join(bars, "sprint_name", "left").select(
+    teams = sprint_figures(current_issues(snapshots, plan, as_of, v=v), plan, v,
+                           extra=[F.max(member_bar).alias("member_bar_max")])
+    return teams.select(
         "sprint_name",
         R.completion_band("team_completion_rate", v).alias("completion_band"),
         R.progress_width("team_capacity_utilization").alias("utilization_bar"),
@@ -116,8 +114,39 @@ def observations(teams: DataFrame, members: DataFrame, v: Vocabulary = DEFAULT_V
 
 def key_observations(snapshots: DataFrame, plan: DataFrame, as_of=None,
                      v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    teams, members = _sprint_and_members(snapshots, plan, as_of, v)
-    return observations(teams, members, v)
+    """Findings per sprint from one pass over the member-level rows.
+
+    Team totals are window sums over the sprint's member rows (the same sums the
+    sprint figures use); the sprint's first member row carries the team findings.
+    """
+    level = member_level(current_issues(snapshots, plan, as_of, v=v), MEMBER_KEYS, v)
+    cap = plan.groupBy(F.col("current_sprint").alias("sprint_name")).agg(
+        F.sum("total_capacity_story_points").alias("team_capacity"))
+    sprint = Window.partitionBy("sprint_name")
+    first = Window.partitionBy("sprint_name").orderBy(
+        *[F.col(k).asc_nulls_first() for k in ("assignee", "email", "manager")])
+    rows = (
+        level.join(cap, "sprint_name", "left")
+        .withColumn("_team_points", F.sum("assigned_points").over(sprint))
+        .withColumn("_first", F.row_number().over(first) == 1)
+    )
+    a, c = F.col("_team_points"), F.col("team_capacity")
+    ma, mc = F.col("assigned_points"), F.col("individual_capacity")
+    null_text, null_pct = F.lit(None).cast("string"), F.lit(None).cast("double")
+
+    def finding(cond, kind, member, pct):
+        return F.when(cond, F.struct(F.lit(kind).alias("kind"), member.alias("member"),
+                                     pct.alias("percent_of_capacity")))
+
+    findings = F.array(
+        finding(F.col("_first") & (a > c), "team_overallocated", null_text, null_pct),
+        finding(F.col("_first") & (a < c * F.lit(v.observation_team_unused)), "team_unused_capacity",
+                null_text, null_pct),
+        finding(ma > mc * F.lit(v.observation_member_over), "member_overallocated", display_name("assignee"),
+                F.when(mc != 0, F.round(ma / mc * F.lit(100.0), 1))),
+    )
+    exploded = rows.select("sprint_name", F.explode(F.filter(findings, lambda x: x.isNotNull())).alias("f"))
+    return exploded.select("sprint_name", "f.kind", "f.member", "f.percent_of_capacity")
 
 
 def sprint_week(snapshots: DataFrame, plan: DataFrame, as_of=None,

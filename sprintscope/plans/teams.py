@@ -78,8 +78,8 @@ def member_level(base: DataFrame, keys, v: Vocabulary = DEFAULT_VOCABULARY) -> D
     )
 
 
-def _roll_up(level: DataFrame, keys) -> DataFrame:
-    """Team figures of ``keys`` from member-level rows."""
+def _roll_up(level: DataFrame, keys, extra=()) -> DataFrame:
+    """Team figures of ``keys`` from member-level rows (plus ``extra`` aggregates)."""
     return level.groupBy(*keys).agg(
         F.min("sprint_start_date").alias("sprint_start_date"),
         F.max("sprint_end_date").alias("sprint_end_date"),
@@ -90,6 +90,7 @@ def _roll_up(level: DataFrame, keys) -> DataFrame:
         F.coalesce(F.sum("done_points"), F.lit(0.0)).alias("completed_points"),
         F.sum("scope_creep").alias("scope_creep"),
         *[F.sum(c).alias(c) for c in R.MIX_COLUMNS],
+        *extra,
     )
 
 
@@ -97,10 +98,14 @@ MEMBER_KEYS = ("sprint_name", "assignee", "email", "manager")
 
 
 def sprint_figures(base: DataFrame, plan: DataFrame, v: Vocabulary = DEFAULT_VOCABULARY,
-                   rate_basis: str = "issues", level: DataFrame | None = None) -> DataFrame:
-    """Sprint health over a base of current issues (see ``sprint_metrics``)."""
+                   rate_basis: str = "issues", level: DataFrame | None = None, extra=()) -> DataFrame:
+    """Sprint health over a base of current issues (see ``sprint_metrics``).
+
+    ``extra`` aggregates over the member-level rows are added per sprint, so a
+    caller needing a member-derived figure does not compute the base twice.
+    """
     level = member_level(base, MEMBER_KEYS, v) if level is None else level
-    agg = _roll_up(level, ["sprint_name"])
+    agg = _roll_up(level, ["sprint_name"], extra)
     cap = plan.groupBy(F.col("current_sprint").alias("sprint_name")).agg(
         F.sum("total_capacity_story_points").alias("team_capacity")
     )
