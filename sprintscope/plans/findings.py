@@ -93,40 +93,17 @@ def capacity_verdicts(snapshots: DataFrame, plan: DataFrame, as_of=None,
     )
 
 
-def observations(teams: DataFrame, members: DataFrame, v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """Findings per sprint: team over capacity, team well below it, members above 1.3x."""
-    a, c = F.col("assigned_points"), F.col("team_capacity")
-    null_text, null_pct = F.lit(None).cast("string"), F.lit(None).cast("double")
-    over = teams.filter(a > c).select("sprint_name", F.lit("team_overallocated").alias("kind"),
-                                      null_text.alias("member"), null_pct.alias("percent_of_capacity"))
-    unused = teams.filter(a < c * F.lit(v.observation_team_unused)).select(
-        "sprint_name", F.lit("team_unused_capacity").alias("kind"), null_text.alias("member"),
-        null_pct.alias("percent_of_capacity"))
-    ma, mc = F.col("assigned_points"), F.col("individual_capacity")
-    flagged = members.join(teams.select("sprint_name"), "sprint_name", "left_semi").filter(
-        ma > mc * F.lit(v.observation_member_over)
-    ).select(
-        "sprint_name", F.lit("member_overallocated").alias("kind"), display_name("assignee").alias("member"),
-        F.when(mc != 0, F.round(ma / mc * F.lit(100.0), 1)).alias("percent_of_capacity"),
-    )
-    return over.unionByName(unused).unionByName(flagged)
-
-
-def key_observations(snapshots: DataFrame, plan: DataFrame, as_of=None,
-                     v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """Findings per sprint from one pass over the member-level rows.
+def findings_from_members(level: DataFrame, capacity: DataFrame, v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Findings per sprint from member-level rows and per-sprint team capacity.
 
     Team totals are window sums over the sprint's member rows (the same sums the
     sprint figures use); the sprint's first member row carries the team findings.
     """
-    level = member_level(current_issues(snapshots, plan, as_of, v=v), MEMBER_KEYS, v)
-    cap = plan.groupBy(F.col("current_sprint").alias("sprint_name")).agg(
-        F.sum("total_capacity_story_points").alias("team_capacity"))
     sprint = Window.partitionBy("sprint_name")
     first = Window.partitionBy("sprint_name").orderBy(
         *[F.col(k).asc_nulls_first() for k in ("assignee", "email", "manager")])
     rows = (
-        level.join(cap, "sprint_name", "left")
+        level.join(capacity.select("sprint_name", "team_capacity"), "sprint_name", "left")
         .withColumn("_team_points", F.sum("assigned_points").over(sprint))
         .withColumn("_first", F.row_number().over(first) == 1)
     )
@@ -149,6 +126,18 @@ def key_observations(snapshots: DataFrame, plan: DataFrame, as_of=None,
     return exploded.select("sprint_name", "f.kind", "f.member", "f.percent_of_capacity")
 
 
+def sprint_capacity(plan: DataFrame) -> DataFrame:
+    return plan.groupBy(F.col("current_sprint").alias("sprint_name")).agg(
+        F.sum("total_capacity_story_points").alias("team_capacity"))
+
+
+def key_observations(snapshots: DataFrame, plan: DataFrame, as_of=None,
+                     v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Team and member findings per sprint, from one pass over the member-level rows."""
+    level = member_level(current_issues(snapshots, plan, as_of, v=v), MEMBER_KEYS, v)
+    return findings_from_members(level, sprint_capacity(plan), v)
+
+
 def sprint_week(snapshots: DataFrame, plan: DataFrame, as_of=None,
                 v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Week of each active sprint holding the report date (null before the start)."""

@@ -26,7 +26,7 @@ from sprintscope.functions.text import (
 )
 from sprintscope.operators.latest import current_issues
 from sprintscope.operators.sprints import active_sprints, as_of_literal
-from sprintscope.plans.findings import observations, verdict_columns
+from sprintscope.plans.findings import findings_from_members, verdict_columns
 from sprintscope.plans.members import (
     _with_roster,
     member_allocation_figures,
@@ -72,6 +72,7 @@ class Figures:
     leaderboard: DataFrame
     as_of: Column
     as_of_text: str
+    member_rows: DataFrame
 
     @classmethod
     def build(cls, snapshots: DataFrame, plan: DataFrame, as_of=None,
@@ -107,6 +108,7 @@ class Figures:
             leaderboard=leaderboard,
             as_of=as_of_literal(as_of),
             as_of_text=report_date_text(as_of),
+            member_rows=level,
         )
 
     def persist(self) -> "Figures":
@@ -520,7 +522,7 @@ def render_rule_report(fig: Figures) -> DataFrame:
         fig.base.filter(F.col("manager").isNotNull()).groupBy("sprint_name", "manager").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("sprint_name").agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("manager").alias("m"))).alias("lead"))
     )
-    notes = observations(teams, fig.members)
+    notes = findings_from_members(fig.member_rows, teams)
     note_text = F.when(
         F.col("kind") == "team_overallocated", F.lit("The team is allocated above its capacity.")
     ).when(
