@@ -91,3 +91,13 @@ def batches(frames, text: str, limit: int = 8 << 20):
         for at in np.split(np.arange(len(frame)), np.flatnonzero(np.diff(sizes)) + 1):
             if len(at):
                 yield frame.iloc[at]
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys, and for each key its place among them."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    new = np.append(True, ranked[1:] != ranked[:-1])[: len(keys)]
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ranked[new], place
