@@ -68,20 +68,23 @@ def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix((sums[end] - sums[start]) * powers(BASE_INVERSE, len(sums))[start] + (end - start).astype(np.uint64))
 
 
-def words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in order, and the number of words of each text.
+def tokenize(texts: list[str | None]) -> tuple[np.ndarray, ...]:
+    """The words of all texts in order: lower-cased bytes, starts, ends, hashes, and words per text.
 
     Words are runs of bytes other than ASCII white space, with A-Z lower-cased.
     """
     raw = [to_bytes(t) for t in texts]
     buffer = np.frombuffer(b"\n".join([*raw, b""]).translate(_LOWER), np.uint8)
-    if not len(buffer):
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
     edge = np.flatnonzero(np.diff(_SPACES[buffer], prepend=True, append=True))
     start, end = edge[::2], edge[1::2]
     ends = np.cumsum([len(r) + 1 for r in raw])
     counts = np.diff(np.searchsorted(start, ends), prepend=0)
-    return range_hashes(prefix_sums(buffer), start, end), counts
+    return buffer, start, end, range_hashes(prefix_sums(buffer), start, end), counts
+
+
+def words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, and the number of words of each text."""
+    return tokenize(texts)[3:]
 
 
 def batches(frames, text: str, limit: int = 8 << 20):
