@@ -5,8 +5,9 @@ its source's target holds the source, and once more with the probability that
 is left.  Which documents get the extra copy is decided by order sampling:
 each draws a random number from its id, documents are ranked by the odds of
 that number over the odds of inclusion, and the source takes them in this
-order until its target is filled.  The sample thus has a fixed size, and one
-more document, or one exchanged, closes the gap that the last one leaves.
+order until its target is filled.  The sample thus has a fixed size.  Where the last
+document would leave a gap that matters, single documents are added or left
+out until the source is near its target.
 
 Finding where a source's target is reached needs no sorted source: sizes are
 summed over narrow ranges of the rank first, and only the range that holds
@@ -24,6 +25,9 @@ from sprintscope.session import materialize
 
 RANGES = 1024
 SEED = 17
+#: A source is near its target within this share of it; so many single documents may change to get there.
+NEAR = 0.001
+CLOSING_STEPS = 8
 
 
 def word_count(text: str | Column) -> Column:
@@ -107,19 +111,21 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_copies: i
     running = Window.partitionBy("source_id").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stops = materialize(
         inside.withColumn("until", F.sum("size").over(running)).where("until > left")
-        .groupBy("source_id").agg(F.min(F.struct("at", (F.col("left") - F.col("until") + F.col("size")).alias("gap"), (F.col("until") - F.col("left")).alias("over"))).alias("stop")))
-    rows = rows.join(broadcast_if_small(stops), "source_id", "left")
-    # Either one later document fills the gap, or the stopping one comes in and an earlier one makes room.
-    earlier = F.col("at") < F.col("stop.at")
-    miss = F.abs(F.col("size") - F.when(earlier, F.col("stop.over")).otherwise(F.col("stop.gap")))
-    closing = materialize(
-        rows.where((F.col("share") > 1e-12) & (miss < F.col("stop.gap")))
-        .groupBy("source_id").agg(F.min(F.struct(miss.alias("miss"), "at", earlier.alias("swapped"))).alias("closing")))
-    swapped, chosen = F.coalesce("closing.swapped", F.lit(False)), F.col("at").eqNullSafe(F.col("closing.at"))
-    extra = (F.col("share") > 1e-12) & (
-        F.col("stop").isNull() | (earlier & ~(chosen & swapped)) | (chosen & ~swapped) | ((F.col("at") == F.col("stop.at")) & swapped))
+        .groupBy("source_id").agg(F.min(F.struct("at", (F.col("left") - F.col("until") + F.col("size")).alias("gap"))).alias("stop"))
+        .select("source_id", F.col("stop.at").alias("stop"), F.col("stop.gap").alias("gap"), F.array().cast(f"array<{dict(ranked.dtypes)['at']}>").alias("changed")))
+    extra = (F.col("share") > 1e-12) & (F.col("stop").isNull() | ((F.col("at") < F.col("stop")) != F.exists("changed", lambda x: x == F.col("at"))))
+    for _ in range(CLOSING_STEPS):
+        if stops.join(sources, "source_id").where(F.abs("gap") > NEAR * F.col("target")).isEmpty():
+            break
+        left = F.col("gap") + F.when(extra, F.col("size")).otherwise(-F.col("size"))
+        best = (
+            rows.where("share > 1e-12").join(broadcast_if_small(stops), "source_id").where(F.abs(left) < F.abs("gap"))
+            .groupBy("source_id").agg(F.min(F.struct(F.abs(left).alias("miss"), "at", left.alias("gap"))).alias("best")))
+        stops = materialize(stops.join(best, "source_id", "left").select(
+            "source_id", "stop", F.coalesce("best.gap", "gap").alias("gap"),
+            F.when(F.col("best").isNull(), F.col("changed")).otherwise(F.concat("changed", F.array("best.at"))).alias("changed")))
     copies = F.when(F.col("size") > 0, F.col("whole") + F.coalesce(extra, F.lit(False)).cast("int")).otherwise(0)
-    return rows.join(broadcast_if_small(closing), "source_id", "left").select(
+    return rows.join(broadcast_if_small(stops), "source_id", "left").select(
         F.col("row").alias(id_col), "size", F.col("source_size").cast("long").alias("source_size"), "target",
         copies.cast("int").alias("copies"), (copies * F.col("size")).cast("long").alias("taken"))
 
