@@ -16,6 +16,8 @@ each class, drawn by a hash of the id; every document is scored in full.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -138,28 +140,29 @@ def _count_grams(frames):
             yield pd.DataFrame({"gram": unique, "toxic": toxic, "n": np.bincount(at, np.bincount(place)[word] if len(place) else None, len(unique)).astype(np.int64)})
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
-    """Probability that each text is toxic: ``id_col`` and score, one row per input row.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Callable[[str], Column]:
+    """Learn from labelled documents; returns a function from a text column to the probability that it is toxic.
 
     ``labels`` holds ids with a label of 0 or 1; rows with other labels or a
     null id are ignored, and ``learn_from`` (a condition on the id) narrows
     those learned from.  Null texts score as empty ones.  When a class has no
-    labelled document, every score is the toxic share of the labels, or 0
-    without labels.
+    labelled document, every score is 1 if only toxic ones were seen, else 0.
     """
     spark = docs.sparkSession
     usable = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull() & (F.lit(True) if learn_from is None else learn_from))
     usable = usable.groupBy(F.col(id_col).alias("row")).agg(F.max(label_col).cast("int").alias("toxic"))
     prior = dict(usable.groupBy("toxic").count().collect())
-    source = docs.select(F.col(id_col).alias("row"), F.col(text_col).alias("text"))
     if len(prior) < 2:
-        return source.select(F.col("row").alias(id_col), F.lit(1.0 if prior.get(1) else 0.0).alias("score"))
+        return lambda text: F.lit(1.0 if prior.get(1) else 0.0)
     order = F.xxhash64("row")
     sample = usable.where("toxic = 1").orderBy(order, "row").limit(SAMPLE).unionByName(usable.where("toxic = 0").orderBy(order, "row").limit(SAMPLE))
-    texts = source.join(F.broadcast(sample), "row")
+    texts = docs.select(F.col(id_col).alias("row"), F.col(text_col).alias("text")).join(F.broadcast(sample), "row")
     calibrates = F.pmod(F.xxhash64(F.lit("calibrate"), "row"), F.lit(CALIBRATION_FOLDS)) == 0
     grams = texts.where(~calibrates).select("text", "toxic").mapInPandas(_count_grams, "gram long, toxic int, n long")
-    evidence = spark.sparkContext.broadcast(Evidence(grams.groupBy("gram", "toxic").agg(F.sum("n").alias("n")).toPandas()))
+    grams = grams.groupBy("gram", "toxic").agg(F.sum("n").alias("n")).toPandas()
+    if not len(grams):
+        return lambda text: F.lit(0.0)
+    evidence = spark.sparkContext.broadcast(Evidence(grams))
     names = [f"x{k}" for k in range(1 + len(TELLING))]
 
     def features(frames):
@@ -172,16 +175,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     weight = np.where(y == 1, share[1], share[0])
     beta = _fit_logistic(seen[names].to_numpy(), y, weight / weight.mean() if len(y) else weight)
 
-    def scores(frames):
-        for frame in batches(frames, "text"):
-            x = evidence.value.features(frame["text"].tolist()) @ beta[1:] + beta[0]
-            yield pd.DataFrame({id_col: frame["row"].to_numpy(), "score": 1 / (1 + np.exp(-np.clip(x, -30, 30)))})
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        parts = [evidence.value.features(frame["text"].tolist()) @ beta[1:] + beta[0] for frame in batches([texts.to_frame("text")], "text")]
+        return pd.Series(1 / (1 + np.exp(-np.clip(np.concatenate([*parts, np.zeros(0)]), -30, 30))))
 
-    return source.mapInPandas(scores, f"`{id_col}` {dict(docs.dtypes)[id_col]}, score double")
+    return score
 
 
 def toxicity_scores(spark, folder: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labels; 0.3 or more counts as toxic."""
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
-    return score_toxicity(docs, labels, ~held_out).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    score = learn_toxicity(docs, labels, ~held_out)
+    return docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score")).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
