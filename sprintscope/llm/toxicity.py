@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintscope.llm.hashing import batches, distinct, tokenize
+from sprintscope.llm.logistic import fit_logistic, logistic
 
 ORDER = 6
 SAMPLE = 8_000
@@ -117,17 +118,6 @@ class Evidence:
         return out
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Ridge-penalised logistic regression by Newton steps; the first weight is the intercept."""
-    x = np.column_stack([np.ones(len(x)), x])
-    beta = np.zeros(x.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        hessian = (x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(beta))
-        beta += np.clip(np.linalg.solve(hessian, x.T @ (weight * (y - p)) - 0.1 * beta), -5, 5)
-    return beta
-
-
 def _count_grams(frames):
     for frame in batches(frames, "text", 4 << 20):
         for toxic, own in frame.groupby("toxic"):
@@ -173,12 +163,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     y = seen["toxic"].to_numpy(np.float64)
     share = {k: prior[k] / max(1, (y == k).sum()) for k in (0, 1)}
     weight = np.where(y == 1, share[1], share[0])
-    beta = _fit_logistic(seen[names].to_numpy(), y, weight / weight.mean() if len(y) else weight)
+    beta = fit_logistic(seen[names].to_numpy(), y, weight / weight.mean() if len(y) else weight)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         parts = [evidence.value.features(frame["text"].tolist()) @ beta[1:] + beta[0] for frame in batches([texts.to_frame("text")], "text")]
-        return pd.Series(1 / (1 + np.exp(-np.clip(np.concatenate([*parts, np.zeros(0)]), -30, 30))))
+        return pd.Series(logistic(np.concatenate([*parts, np.zeros(0)])))
 
     return score
 
