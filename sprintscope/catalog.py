@@ -28,7 +28,7 @@ from sprintscope.plans import jobs as J
 from sprintscope.plans import members as M
 from sprintscope.plans import reports as RE
 from sprintscope.plans import teams as TM
-from sprintscope.session import work_dir
+from sprintscope.session import apply_settings, work_dir
 from sprintscope.sources import ingest as IN
 from sprintscope.sources.tables import read_inputs
 from sprintscope.streaming import latest as SL
@@ -43,7 +43,7 @@ LISTED_SPRINTS = ("PLAT_2025_S05", "plat_2025_s05", "PLAT_2025_S05", "NO_SUCH_SP
 
 
 def _inputs(spark: SparkSession, folder: str):
-    return read_inputs(spark, folder)
+    return read_inputs(apply_settings(spark), folder)
 
 
 def _sp(spark, folder):

@@ -10,6 +10,8 @@ committed work.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,12 +39,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from ``spark.checkpoint.dir`` or from the checkpoint folder already
-    set on the context; raises when neither is set, because a job that keeps
-    state must not fall back to a machine-local folder.
+    set on the context.  When neither is set, a session that runs in this
+    process alone gets a fresh temporary folder; on a cluster this raises,
+    because other machines can't read a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
