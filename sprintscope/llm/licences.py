@@ -31,7 +31,7 @@ NOTICES = {
 
 def word_list(text: Column) -> Column:
     """Words of a text, normalised to lower-case letters and digits."""
-    return F.array_remove(F.split(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", " "), " "), "")
+    return F.array_remove(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), "")
 
 
 def bigrams(words: Column) -> Column:
@@ -52,14 +52,16 @@ def find_licences(docs: DataFrame, templates: dict[str, str] | None = None, simi
     listed = F.array(*(F.struct(F.lit(r["licence"]).alias("licence"), F.array(*map(F.lit, r["pairs"])).alias("pairs")) for r in known))
     sizes = [len(r["pairs"]) for r in known]
     slack = (2 - similarity) / similarity
-    lines = F.array_distinct(F.concat(F.split(text_col, "\\R"), F.array(text_col)))
-    units = docs.select(F.col(id_col).alias("row"), F.monotonically_increasing_id().alias("place"), F.explode(lines).alias("unit"))
-    units = units.select("row", "place", word_list(F.col("unit")).alias("words")).where((F.size("words") - 1).between(min(sizes) / slack, max(sizes) * slack))
-    units = units.select("row", "place", bigrams(F.col("words")).alias("own"))
+    rows = docs.select(F.col(id_col).alias("row"), F.monotonically_increasing_id().alias("place"), F.transform(F.split(text_col, "[\r\n]+"), word_list).alias("lines"))
+    # Exploding keeps each step's result, so that no later filter computes it again.
+    units = rows.select("row", "place", F.explode(F.concat("lines", F.array(F.flatten("lines")))).alias("words"))
+    units = units.where((F.size("words") - 1).between(min(sizes) / slack, max(sizes) * slack))
+    units = units.select("row", "place", F.explode(F.array(bigrams(F.col("words")))).alias("own"))
     fitting = F.filter(listed, lambda t: F.size("own").between(F.size(t["pairs"]) / slack, F.size(t["pairs"]) * slack))
     compared = F.transform(fitting, lambda t: F.struct(
         (-2 * F.size(F.array_intersect("own", t["pairs"])) / (F.size("own") + F.size(t["pairs"]))).alias("away"), t["licence"].alias("licence")))
-    best = units.select("row", "place", F.array_min(compared).alias("best")).where(F.col("best.away") <= -similarity)
+    near = F.array_sort(F.filter(compared, lambda t: t["away"] <= -similarity))
+    best = units.select("row", "place", F.explode(F.slice(near, 1, 1)).alias("best"))
     return best.groupBy("row", "place", "best.licence").agg((-F.min("best.away")).alias("similarity")).select(F.col("row").alias(id_col), "licence", "similarity")
 
 
