@@ -31,6 +31,8 @@ from sprintscope.llm.hashing import batches, combine, prefix_sums, range_hashes,
 from sprintscope.session import work_dir
 
 _KEY = ["k1", "k2"]
+#: Anchors lie about half this far apart; long ones are more telling, close ones cost more rows.
+ANCHOR_SPACING = 150
 
 
 def _text_key(text: str) -> list:
@@ -50,7 +52,7 @@ def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
 
 def anchors(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
     """Anchor hash, context hash, first window start and number of windows, for each anchor of a text."""
-    size = max(1, min_bytes * 5 // 8)
+    size = max(1, min_bytes // 2, min_bytes - ANCHOR_SPACING)
     sums = prefix_sums(data)
     at = np.arange(len(data) - size + 1)
     hashes = range_hashes(sums, at, at + size)
