@@ -27,7 +27,7 @@ from sprintscope.llm.hashing import batches, distinct, tokenize
 from sprintscope.llm.logistic import fit_logistic, logistic
 
 ORDER = 6
-SAMPLE = 8_000
+SAMPLE = 4_000
 #: One sampled document in this many calibrates the scores instead of the models.
 CALIBRATION_FOLDS = 4
 DISCOUNT = 0.75
