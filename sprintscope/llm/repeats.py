@@ -24,6 +24,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,12 +69,15 @@ def anchors(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
 
 def _find_anchors(min_bytes: int):
     def run(frames):
+        number = TaskContext.get().partitionId() << 40
         for frame in batches(frames, "text"):
             found = [anchors(np.frombuffer(to_bytes(t), np.uint8), min_bytes) for t in frame["text"]]
+            rows = np.repeat(np.arange(len(frame)), [len(f[0]) for f in found])
             yield pd.DataFrame({
-                "k1": np.repeat(frame["k1"].to_numpy(), [len(f[0]) for f in found]), "k2": np.repeat(frame["k2"].to_numpy(), [len(f[0]) for f in found]),
+                "row": number + rows, **{k: frame[k].to_numpy()[rows] for k in _KEY},
                 **{name: np.concatenate([f[k] for f in found]) for k, name in enumerate(("anchor", "context", "first", "count"))},
             })
+            number += len(frame)
 
     return run
 
@@ -82,10 +86,10 @@ def _window_hashes(min_bytes: int):
     def run(frames):
         for frame in batches(frames, "text", 1 << 20):
             parts = []
-            for k1, k2, text, ranges in zip(frame["k1"], frame["k2"], frame["text"], frame["ranges"], strict=True):
+            for own, text, ranges in zip(frame["row"], frame["text"], frame["ranges"], strict=True):
                 starts = np.concatenate([np.arange(r["first"], r["first"] + r["count"]) for r in ranges])
                 hashes = range_hashes(prefix_sums(np.frombuffer(to_bytes(text), np.uint8)), starts, starts + min_bytes)
-                parts.append(pd.DataFrame({"k1": k1, "k2": k2, "first": starts, "window": hashes.view(np.int64)}))
+                parts.append(pd.DataFrame({"row": own, "first": starts, "window": hashes.view(np.int64)}))
             yield pd.concat(parts)
 
     return run
@@ -107,21 +111,28 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", min_bytes: int = 400
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col(text_col).alias("text")).where(F.octet_length("text") >= min_bytes).select(*_text_key("text"), "text")
-    found = saved(texts.mapInPandas(_find_anchors(min_bytes), "k1 long, k2 long, anchor long, context long, first int, count int"), "anchors")
+    found = saved(texts.mapInPandas(_find_anchors(min_bytes), "row long, k1 long, k2 long, anchor long, context long, first int, count int"), "anchors")
     contexts = found.groupBy("anchor", "context").agg(F.count("*").alias("times"))
     repeated = contexts.groupBy("anchor").agg(F.sum("times").alias("times"), F.count("*").alias("contexts")).where("times > 1")
-    hits = saved(found.join(repeated.select("anchor", "contexts"), "anchor"), "hits")
-    known = hits.groupBy("anchor", "context").agg(
-        F.count("*").alias("times"), F.first("contexts").alias("contexts"), *(F.first(c).alias(c) for c in (*_KEY, "first", "count")))
+    hits = saved(found.drop(*_KEY).join(repeated.select("anchor", "contexts"), "anchor"), "hits")
+    # Rows number the texts, as short numbers pack better than keys; copies of a text share its smallest.
+    named = found.select("row", *_KEY).distinct().join(hits.select("row").distinct(), "row")
+    texts_named = saved(named.groupBy(*_KEY).agg(F.min("row").alias("text_row"), F.collect_set("row").alias("rows")), "rows")
+    rows = texts_named.select("text_row", F.explode("rows").alias("row"))
+    affected = saved(texts.join(texts_named.select(*_KEY, "text_row"), _KEY).groupBy(*_KEY).agg(F.first("text_row").alias("row"), F.first("text").alias("text")), "texts")
+    known = hits.groupBy("anchor", "context").agg(F.count("*").alias("times"), *(F.first(c).alias(c) for c in ("contexts", "row", "first", "count")))
     twice = known.where("times > 1").select("anchor", "context")
-    whole = hits.join(twice, ["anchor", "context"], "left_semi").select(*_KEY, "first", "count")
-    affected = saved(texts.join(hits.select(*_KEY).distinct(), _KEY, "left_semi").groupBy(*_KEY).agg(F.first("text").alias("text")), "texts")
-    compared = known.where("contexts > 1").groupBy(*_KEY).agg(F.collect_list(F.struct("first", "count")).alias("ranges"))
-    windows = saved(affected.join(compared, _KEY).mapInPandas(_window_hashes(min_bytes), "k1 long, k2 long, first int, window long"), "windows")
+
+    def by_text(ranges: DataFrame) -> DataFrame:
+        return ranges.join(rows, "row").select(F.col("text_row").alias("row"), "first", "count")
+
+    whole = by_text(hits.join(twice, ["anchor", "context"], "left_semi"))
+    compared = by_text(known.where("contexts > 1")).groupBy("row").agg(F.collect_set(F.struct("first", "count")).alias("ranges"))
+    windows = saved(affected.select("row", "text").join(compared, "row").mapInPandas(_window_hashes(min_bytes), "row long, first int, window long"), "windows")
     again = windows.groupBy("window").count().where("count > 1").select("window")
-    single = windows.join(again, "window", "left_semi").select(*_KEY, "first", F.lit(1).alias("count"))
-    starts = whole.unionByName(single).groupBy(*_KEY).agg(F.sort_array(F.collect_set(F.struct("first", (F.col("first") + F.col("count") - 1 + min_bytes).alias("end")))).alias("ranges"))
-    return affected.join(starts, _KEY).mapInPandas(_merge_ranges, "k1 long, k2 long, text string, spans array<struct<first:int,end:int>>")
+    single = windows.join(again, "window", "left_semi").select("row", "first", F.lit(1).alias("count"))
+    starts = whole.unionByName(single).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("first", (F.col("first") + F.col("count") - 1 + min_bytes).alias("end")))).alias("ranges"))
+    return affected.join(starts, "row").select(*_KEY, "text", "ranges").mapInPandas(_merge_ranges, "k1 long, k2 long, text string, spans array<struct<first:int,end:int>>")
 
 
 def _merge_ranges(frames):
