@@ -166,7 +166,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
-            return pd.DataFrame({"query_id": [], "found": [], "scores": []})
+            return pd.DataFrame(columns=["query_id", "found", "scores"], dtype=object)
         own, ids, asks = _matrix(left["vector"]), left["id"].to_numpy(), _matrix(right["vector"])
         out = []
         for at in range(0, len(asks), 512):
