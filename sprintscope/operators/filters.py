@@ -62,3 +62,10 @@ def order_report(df: DataFrame, by: str) -> DataFrame:
     rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in used
             and not str(df.schema[c].dataType).startswith(("ArrayType", "MapType", "StructType"))]
     return df.orderBy(*lead, *rest)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "left") -> DataFrame:
+    """Join on equal ``keys`` where null equals null; keeps the left side's keys once."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return left.join(renamed, same, how).drop(*[f"_right_{k}" for k in keys])

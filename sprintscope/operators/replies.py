@@ -22,7 +22,8 @@ def answer_text(status_code, body) -> Column:
     status, text = F.col(status_code) if isinstance(status_code, str) else status_code, (
         F.col(body) if isinstance(body, str) else body
     )
-    is_json = F.get_json_object(text, "$").isNotNull()
+    # As the value of a member the body has to parse whole, without anything after it.
+    is_json = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit("}"))).isNotNull()
     ok = status.isin(200, 201)
     return (
         F.when(ok & is_json, F.coalesce(F.get_json_object(text, "$.response.answer"), F.lit("")))

@@ -4,17 +4,19 @@ Routing is a theta join: a rule matches when its regular expression
 matches a prefix of the sprint name.  The rule table is small and does not
 grow with the data; it is broadcast only after a bounded count proves it
 small.  Beyond that bound the sprint list is broadcast instead, and when
-both are large the job stops rather than form a cross product.
+both are large the rules are tried in order, one bounded slice at a time, on
+the sprints that no earlier rule matched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprintscope.operators.sizing import row_count_at_most
+from sprintscope.session import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 
@@ -30,12 +32,23 @@ def route_by_pattern(sprints: DataFrame, rules: DataFrame, max_broadcast_rows: i
     )
     s = sprints.select("sprint_name")
     if row_count_at_most(r, max_broadcast_rows):
-        r = F.broadcast(r)
-    elif row_count_at_most(s, max_broadcast_rows):
-        s = F.broadcast(s)
-    else:
-        raise ValueError("routing needs either the rules or the sprint list to be small enough to broadcast")
-    matched = s.join(r, F.expr("sprint_name RLIKE _anchored"), "left")
+        return _first_match(s, F.broadcast(r))
+    if row_count_at_most(s, max_broadcast_rows):
+        return _first_match(F.broadcast(s), r)
+    place = F.row_number().over(Window.orderBy("rule_order", "pattern")) - 1
+    ordered = materialize(r.withColumn("_slice", F.floor(place / max_broadcast_rows)))
+    found, waiting = None, s.distinct()
+    for k in range(ordered.agg(F.max("_slice")).first()[0] + 1):
+        tried = materialize(_first_match(waiting, F.broadcast(ordered.filter(F.col("_slice") == k).drop("_slice"))))
+        hit = tried.filter(F.col("rule_order").isNotNull())
+        found = hit if found is None else found.unionByName(hit)
+        unmatched = tried.filter(F.col("rule_order").isNull())
+        waiting = unmatched.select("sprint_name")
+    return found.unionByName(unmatched)
+
+
+def _first_match(sprints: DataFrame, rules: DataFrame) -> DataFrame:
+    matched = sprints.join(rules, F.expr("sprint_name RLIKE _anchored"), "left")
     first = F.min(
         F.when(F.col("rule_order").isNotNull(),
                F.struct(F.col("rule_order"), F.col("pattern"), F.col("recipients")))

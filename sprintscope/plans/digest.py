@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sprintscope.operators.filters import join_null_safe
 from sprintscope.operators.latest import issue_details
 from sprintscope.operators.model import generate_insights
 from sprintscope.operators.sprints import sprint_name_frame
@@ -51,11 +52,11 @@ def dataset_prompts(snapshots: DataFrame, plan: DataFrame, names) -> DataFrame:
     rollup_rows = D.assignee_rollup(issue_details(snapshots, by_manager=True), keys=("manager", "assignee"))
     rollup = _ordered_records(rollup_rows, "manager", "assignee", ROLLUP_FIELDS).select(
         F.col("manager").alias("manager_name"), json_records(F.col("records")).alias("rollup_json"))
-    out = metrics.join(rollup, "manager_name", "left").withColumn(
+    out = join_null_safe(metrics, rollup, ["manager_name"]).withColumn(
         "rollup_json", F.coalesce(F.col("rollup_json"), F.lit("[]")))
     return out.withColumn(
         "prompt",
-        F.concat(F.lit(DATASET_INSTRUCTIONS + "\n\nManager: "), F.col("manager_name"),
+        F.concat(F.lit(DATASET_INSTRUCTIONS + "\n\nManager: "), F.coalesce(F.col("manager_name"), F.lit("")),
                  F.lit("\n\nSprint figures:\n"), F.col("metrics_json"),
                  F.lit("\n\nAssignee rollup:\n"), F.col("rollup_json")),
     ).select("manager_name", "metrics_json", "rollup_json", "prompt")

@@ -130,7 +130,7 @@ def run_reports(
         # The kept rows are read from the partition this write replaces, so the
         # result is materialised in the checkpoint folder first.
         final = materialize(final.unionByName(old.select(*OUTBOX_COLUMNS)))
-    write_outbox(final, outbox_path)
+    write_outbox(final, outbox_path, day, kind)
     return ReportRun(outbox=read_outbox(spark, outbox_path, day, kind), summary=summary, skipped=skipped)
 
 

@@ -15,7 +15,7 @@ from sprintscope.config import DEFAULT_VOCABULARY, Vocabulary
 from sprintscope.functions import rules as R
 from sprintscope.operators.capacity import attach_org, member_capacity
 from sprintscope.functions.text import normalize_id
-from sprintscope.operators.filters import exclude_backlog, require_non_blank
+from sprintscope.operators.filters import exclude_backlog, join_null_safe, require_non_blank
 from sprintscope.operators.latest import current_issues
 from sprintscope.operators.sprints import active_sprints, in_sprints, sprint_name_frame
 from sprintscope.plans.teams import (
@@ -292,7 +292,7 @@ def manager_sprint_nested(snapshots: DataFrame, plan: DataFrame, names,
             lambda x: x["m"],
         ).alias("team_members_performance"),
     )
-    out = figures.join(team_cap, cap_keys, "left").join(nested, member_keys, "left")
+    out = join_null_safe(join_null_safe(figures, team_cap, cap_keys), nested, member_keys)
     out = (
         out.withColumn("team_efficiency", R.point_completion_rate("completed_points", "assigned_points"))
         .withColumn("team_capacity_utilization", R.capacity_utilization("assigned_points", "team_capacity"))

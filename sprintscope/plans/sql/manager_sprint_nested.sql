@@ -47,4 +47,4 @@ SELECT f.sprint_name, f.sprint_start_date, f.sprint_end_date, f.manager AS manag
   CASE WHEN f.assigned_points > c.team_capacity THEN 'OVERALLOCATED' WHEN f.assigned_points < c.team_capacity * 0.7 THEN 'UNDERALLOCATED' ELSE 'BALANCED' END AS team_allocation_status,
   CASE WHEN f.assigned_points < c.team_capacity * 0.7 THEN c.team_capacity - f.assigned_points ELSE 0 END AS unused_capacity,
   n.overallocated_individuals_count, n.team_members_performance
-FROM fig f LEFT JOIN cap c ON f.manager = c.manager LEFT JOIN nest n ON f.manager = n.manager
+FROM fig f LEFT JOIN cap c ON f.manager IS NOT DISTINCT FROM c.manager LEFT JOIN nest n ON f.manager IS NOT DISTINCT FROM n.manager

@@ -15,7 +15,9 @@ covers and leaves the others, so a rerun gives the same table.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,31 +66,26 @@ def _existing_partitions(spark: SparkSession, path: str, column: str) -> set[str
     }
 
 
-def _read_raw(spark: SparkSession, paths: Sequence[str] | str, fmt: str, schema: T.StructType) -> DataFrame:
+def _read_raw(spark: SparkSession, paths: Sequence[str] | str, fmt: str, schema: T.StructType) -> list[DataFrame]:
+    """The raw rows, in one frame for each set of columns that the files have."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     if fmt in ("csv", "json"):
         text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
         reader = spark.read.schema(text_schema)
         if fmt == "csv":
             reader = reader.option("header", "true")
-        return reader.format(fmt).load(paths)
-    return spark.read.format(fmt).load(paths)
+        return [reader.format(fmt).load(paths)]
+    alike: dict[str, list[str]] = {}
+    for path in paths:
+        alike.setdefault(spark.read.option("mergeSchema", "true").format(fmt).load(path).schema.json(), []).append(path)
+    return [spark.read.schema(T.StructType.fromJson(json.loads(found))).format(fmt).load(own) for found, own in alike.items()]
 
 
-def snapshot_ingest(
-    spark: SparkSession,
-    paths: Sequence[str] | str,
-    table_path: str,
-    quarantine_path: str,
-    fmt: str = "parquet",
-) -> DataFrame:
-    """Append extract files to the snapshot table; returns the rows appended by this run."""
-    raw = _read_raw(spark, paths, fmt, SNAPSHOT_SCHEMA)
+def _checked_snapshots(spark: SparkSession, raw: DataFrame, done: set[str]) -> DataFrame:
+    """Rows of files not yet loaded under the declared types, each with the reasons against it."""
     file_id = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_size"),
                          F.col("_metadata.file_modification_time")).cast("string")
     raw = raw.withColumn(FILE_PARTITION, file_id).withColumn("_source", F.col("_metadata.file_path"))
-    done = _existing_partitions(spark, table_path, FILE_PARTITION) | _existing_partitions(
-        spark, quarantine_path, FILE_PARTITION)
     if done:
         # The loaded-file list grows with every extract, so it is joined, not
         # inlined as literals; it is broadcast only when a bounded count allows.
@@ -99,19 +96,34 @@ def snapshot_ingest(
         F.when(F.col("issue_key").isNull(), F.lit("missing issue_key")),
         F.when(F.col("execution_timestamp").isNull(), F.lit("missing execution_timestamp")),
     ]
-    checked = raw.select(
+    return raw.select(
         *typed, F.col(FILE_PARTITION),
         F.concat_ws("; ", F.array_compact(F.array(*missing, *failures))).alias("_reason"),
         F.to_json(F.struct(*[F.col(c) for c in raw.columns if c not in (FILE_PARTITION, "_source")])).alias("_raw"),
         F.col("_source"),
     )
+
+
+def snapshot_ingest(
+    spark: SparkSession,
+    paths: Sequence[str] | str,
+    table_path: str,
+    quarantine_path: str,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Append extract files to the snapshot table; returns the rows appended by this run."""
+    # The table alone tells which files are loaded: quarantined rows are written
+    # first, so a stop in between repeats the file instead of losing its rows.
+    done = _existing_partitions(spark, table_path, FILE_PARTITION)
+    checked = reduce(DataFrame.unionByName, [
+        _checked_snapshots(spark, raw, done) for raw in _read_raw(spark, paths, fmt, SNAPSHOT_SCHEMA)])
     checked = materialize(checked)
     good = checked.filter(F.col("_reason") == "").select(*SNAPSHOT_COLUMNS, FILE_PARTITION)
     bad = checked.filter(F.col("_reason") != "").select(
         F.col("_reason").alias("reason"), F.col("_source").alias("source_file"), F.col("_raw").alias("raw_row"),
         FILE_PARTITION)
-    good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FILE_PARTITION).parquet(table_path)
     bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FILE_PARTITION).parquet(quarantine_path)
+    good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FILE_PARTITION).parquet(table_path)
     return good.select(*SNAPSHOT_COLUMNS)
 
 
@@ -129,7 +141,8 @@ def plan_ingest(
     fmt: str = "parquet",
 ) -> DataFrame:
     """Load a capacity sheet, replacing the plan rows of every sprint it covers."""
-    raw = sheet if isinstance(sheet, DataFrame) else _read_raw(spark, sheet, fmt, PLAN_SCHEMA)
+    raw = sheet if isinstance(sheet, DataFrame) else reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True), _read_raw(spark, sheet, fmt, PLAN_SCHEMA))
     typed, failures = _typed(raw, PLAN_SCHEMA)
     cap = F.col("total_capacity_story_points")
     checks = [

@@ -39,9 +39,11 @@ def write_partitioned(df: DataFrame, path: str, columns=("run_date", "report_kin
     )
 
 
-def write_outbox(outbox: DataFrame, path: str) -> None:
-    """Store finished messages; replaces only the partitions present in ``outbox``."""
-    write_partitioned(outbox.select(*OUTBOX_COLUMNS), path)
+def write_outbox(outbox: DataFrame, path: str, run_date, report_kind: str) -> None:
+    """Store the finished messages of one run; replaces that run's partition, also when there are none."""
+    columns = [c for c in OUTBOX_COLUMNS if c not in ("run_date", "report_kind")]
+    partition = f"{path}/run_date={as_date(run_date).isoformat()}/report_kind={report_kind}"
+    outbox.select(*columns).write.mode("overwrite").parquet(partition)
 
 
 def _read_partition(spark: SparkSession, path: str, schema, run_date, report_kind: str) -> DataFrame:
