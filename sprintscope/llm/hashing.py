@@ -87,7 +87,7 @@ def words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return tokenize(texts)[3:]
 
 
-def batches(frames, text: str, limit: int = 3 << 20):
+def batches(frames, text: str, limit: int = 3 << 18):
     """Cut pandas frames into pieces of about ``limit`` bytes of text (one row at least)."""
     for frame in frames:
         sizes = frame[text].str.len().fillna(0).to_numpy().cumsum() // limit

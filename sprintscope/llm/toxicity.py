@@ -69,10 +69,11 @@ def _shared(grams: np.ndarray) -> np.ndarray:
     lower, place = distinct(_suffix(grams))
     if not len(lower) or lower[-1] >> _LENGTH < 1:
         return np.full(len(grams), 1 / 256)
+    backoff = _shared(lower)  # before this level's own arrays, so that no two levels hold theirs at once
     varied = np.bincount(place).astype(np.float64)
-    contexts, at = distinct(_context(lower))
+    at = distinct(_context(lower))[1]
     total, types = np.bincount(at, varied)[at], np.bincount(at)[at]
-    known = np.where(lower >> _LENGTH >= 1, (np.maximum(varied - DISCOUNT, 0) + DISCOUNT * types * _shared(lower)) / total, 1 / 256)
+    known = np.where(lower >> _LENGTH >= 1, (np.maximum(varied - DISCOUNT, 0) + DISCOUNT * types * backoff) / total, 1 / 256)
     return known[place]
 
 
