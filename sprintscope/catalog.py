@@ -21,11 +21,14 @@ from sprintscope.operators import latest as L
 from sprintscope.operators import replies as RP
 from sprintscope.operators import routing as RT
 from sprintscope.operators import sprints as S
+from sprintscope.plans import contexts as CX
 from sprintscope.plans import details as D
 from sprintscope.plans import digest as DG
 from sprintscope.plans import findings as FD
+from sprintscope.plans import history as H
 from sprintscope.plans import jobs as J
 from sprintscope.plans import members as M
+from sprintscope.plans import reconciliation as RC
 from sprintscope.plans import reports as RE
 from sprintscope.plans import teams as TM
 from sprintscope.session import apply_settings, work_dir
@@ -323,6 +326,26 @@ def sprint_week(spark, folder):
     return FD.sprint_week(s, p)
 
 
+# History and checks --------------------------------------------------------
+
+def issue_history_build(spark, folder):
+    """Change history of every issue and sprint, written as a table: one row per period of equal state."""
+    s, _ = _sp(spark, folder)
+    return H.issue_history_build(s, f"{work_dir(spark, 'issue_history')}/history")
+
+
+def time_in_status(spark, folder):
+    """Bottlenecks: hours that each sprint's issues spent in each status."""
+    s, _ = _sp(spark, folder)
+    return H.time_in_status(s)
+
+
+def plan_reconciliation(spark, folder):
+    """People and sprints on which tracker and capacity plan disagree, with the issues reports leave out."""
+    s, p = _sp(spark, folder)
+    return RC.plan_reconciliation(s, p)
+
+
 # Routing, replies and report stages ----------------------------------------
 
 def route_by_pattern(spark, folder):
@@ -368,6 +391,18 @@ def insight_answers(spark, folder):
     return RP.insight_answers(d["replies"])
 
 
+def sprint_report_context(spark, folder):
+    """Everything a sprint report shows: figures, delivery, week, verdict and member cards."""
+    _, fig = _figures(spark, folder)
+    return CX.sprint_contexts(fig)
+
+
+def manager_report_context(spark, folder):
+    """Everything a manager's report shows: figures, delivered points, verdict and member cards."""
+    _, fig = _figures(spark, folder)
+    return CX.manager_contexts(fig)
+
+
 def manager_sprint_report_context(spark, folder):
     """Report context per manager and sprint: figures, roster, verdict and leaderboard."""
     _, fig = _figures(spark, folder)

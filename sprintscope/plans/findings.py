@@ -21,7 +21,11 @@ from sprintscope.plans.teams import MEMBER_KEYS, member_figures, member_level, s
 def delivery_summary(snapshots: DataFrame, plan: DataFrame, as_of=None,
                      v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Committed against completed points, throughput, points added mid-sprint, bugs per story."""
-    base = current_issues(snapshots, plan, as_of, v=v)
+    return delivery_figures(current_issues(snapshots, plan, as_of, v=v), v)
+
+
+def delivery_figures(base: DataFrame, v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Delivery per sprint over a base of current issues."""
     sp = F.col("story_points")
     agg = base.groupBy("sprint_name").agg(
         F.coalesce(F.sum(sp), F.lit(0.0)).alias("committed_points"),
