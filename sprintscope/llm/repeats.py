@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprintscope.llm.hashing import batches, combine, prefix_sums, range_hashes, to_bytes
+from sprintscope.llm.tables import discard, saved
 from sprintscope.session import work_dir
 
 _KEY = ["k1", "k2"]
@@ -103,23 +104,17 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", min_bytes: int = 400
     overlapping.  Texts without repeated bytes do not appear; null texts
     count as empty.
     """
-    spark = docs.sparkSession
-    folder = work_dir(spark, "repeats")
-
-    def saved(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
+    folder = work_dir(docs.sparkSession, "repeats")
     texts = docs.select(F.col(text_col).alias("text")).where(F.octet_length("text") >= min_bytes).select(*_text_key("text"), "text")
-    found = saved(texts.mapInPandas(_find_anchors(min_bytes), "row long, k1 long, k2 long, anchor long, context long, first int, count int"), "anchors")
+    found = saved(texts.mapInPandas(_find_anchors(min_bytes), "row long, k1 long, k2 long, anchor long, context long, first int, count int"), f"{folder}/anchors")
     contexts = found.groupBy("anchor", "context").agg(F.count("*").alias("times"))
     repeated = contexts.groupBy("anchor").agg(F.sum("times").alias("times"), F.count("*").alias("contexts")).where("times > 1")
-    hits = saved(found.drop(*_KEY).join(repeated.select("anchor", "contexts"), "anchor"), "hits")
+    hits = saved(found.drop(*_KEY).join(repeated.select("anchor", "contexts"), "anchor"), f"{folder}/hits")
     # Rows number the texts, as short numbers pack better than keys; copies of a text share its smallest.
     named = found.select("row", *_KEY).distinct().join(hits.select("row").distinct(), "row")
-    texts_named = saved(named.groupBy(*_KEY).agg(F.min("row").alias("text_row"), F.collect_set("row").alias("rows")), "rows")
+    texts_named = saved(named.groupBy(*_KEY).agg(F.min("row").alias("text_row"), F.collect_set("row").alias("rows")), f"{folder}/rows")
     rows = texts_named.select("text_row", F.explode("rows").alias("row"))
-    affected = saved(texts.join(texts_named.select(*_KEY, "text_row"), _KEY).groupBy(*_KEY).agg(F.first("text_row").alias("row"), F.first("text").alias("text")), "texts")
+    affected = saved(texts.join(texts_named.select(*_KEY, "text_row"), _KEY).groupBy(*_KEY).agg(F.first("text_row").alias("row"), F.first("text").alias("text")), f"{folder}/texts")
     known = hits.groupBy("anchor", "context").agg(F.count("*").alias("times"), *(F.first(c).alias(c) for c in ("contexts", "row", "first", "count")))
     twice = known.where("times > 1").select("anchor", "context")
 
@@ -128,10 +123,11 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", min_bytes: int = 400
 
     whole = by_text(hits.join(twice, ["anchor", "context"], "left_semi"))
     compared = by_text(known.where("contexts > 1")).groupBy("row").agg(F.collect_set(F.struct("first", "count")).alias("ranges"))
-    windows = saved(affected.select("row", "text").join(compared, "row").mapInPandas(_window_hashes(min_bytes), "row long, first int, window long"), "windows")
+    windows = saved(affected.select("row", "text").join(compared, "row").mapInPandas(_window_hashes(min_bytes), "row long, first int, window long"), f"{folder}/windows")
     again = windows.groupBy("window").count().where("count > 1").select("window")
     single = windows.join(again, "window", "left_semi").select("row", "first", F.lit(1).alias("count"))
-    starts = whole.unionByName(single).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("first", (F.col("first") + F.col("count") - 1 + min_bytes).alias("end")))).alias("ranges"))
+    starts = saved(whole.unionByName(single).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("first", (F.col("first") + F.col("count") - 1 + min_bytes).alias("end")))).alias("ranges")), f"{folder}/ranges")
+    discard(docs.sparkSession, *(f"{folder}/{name}" for name in ("anchors", "hits", "rows", "windows")))
     return affected.join(starts, "row").select(*_KEY, "text", "ranges").mapInPandas(_merge_ranges, "k1 long, k2 long, text string, spans array<struct<first:int,end:int>>")
 
 
