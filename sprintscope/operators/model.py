@@ -8,15 +8,18 @@ or a timeout counts as a failed call and yields the fallback text.
 Calls have side effects (cost, rate limits).  ``store_model_answers``
 therefore writes the answers in the same stage that makes the calls, as an
 append to an answer store, and readers take the answers from the store:
-no later stage failure can make the calls run again, and prompts already
-in the store are never sent again.  ``generate_insights`` is the in-memory
+no later stage failure can make the calls run again.  Prompts already
+answered are never sent again; failed calls are repeated by the next run.  ``generate_insights`` is the in-memory
 variant for interactive use.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, Future, wait
+from itertools import islice
+from threading import Thread
+from time import monotonic
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,28 +39,51 @@ def prompt_hash(prompt_col="prompt"):
     return F.xxhash64(F.col(prompt_col))
 
 
-def _call_batches(client: ModelClient, timeout_s: float, concurrency: int):
-    import pandas as pd
+def _start(client: ModelClient, prompt: str) -> Future:
+    """Call the client in a thread of its own, which a hung call can't keep from others."""
+    reply = Future()
 
-    def call_one(pool, prompt):
-        future = pool.submit(client, prompt)
+    def work():
         try:
-            status, body = future.result(timeout=timeout_s)
-            return int(status), body
+            status, body = client(prompt)
+            reply.set_result((int(status), body))
         except Exception:
-            return -1, None
+            reply.set_result((-1, None))
+
+    Thread(target=work, daemon=True).start()
+    return reply
+
+
+def call_all(client: ModelClient, prompts: list[str], timeout_s: float, concurrency: int) -> list[tuple]:
+    """(status, body) per prompt, at most ``concurrency`` calls at once; -1 for a failed or timed-out call."""
+    results: list[tuple] = [(-1, None)] * len(prompts)
+    waiting, running = iter(enumerate(prompts)), {}
+    while True:
+        for at, prompt in islice(waiting, max(1, concurrency) - len(running)):
+            running[_start(client, prompt)] = (at, monotonic() + timeout_s)
+        if not running:
+            return results
+        wait(running, max(0.0, min(end for _, end in running.values()) - monotonic()), FIRST_COMPLETED)
+        for reply, (at, end) in list(running.items()):
+            if reply.done():
+                results[at] = reply.result()
+            if reply.done() or monotonic() >= end:
+                del running[reply]
+
+
+def _call_batches(client: ModelClient, timeout_s: float, concurrency: int):
+    import pandas as pd
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-            for pdf in batches:
-                results = [call_one(pool, p) for p in pdf["prompt"].tolist()]
-                yield pd.DataFrame(
-                    {
-                        "prompt_hash": pdf["prompt_hash"].astype("int64"),
-                        "status_code": pd.array([r[0] for r in results], dtype="Int32"),
-                        "body": [r[1] for r in results],
-                    }
-                )
+        for pdf in batches:
+            results = call_all(client, pdf["prompt"].tolist(), timeout_s, concurrency)
+            yield pd.DataFrame(
+                {
+                    "prompt_hash": pdf["prompt_hash"].astype("int64"),
+                    "status_code": pd.array([r[0] for r in results], dtype="Int32"),
+                    "body": [r[1] for r in results],
+                }
+            )
 
     return run
 
@@ -130,13 +156,13 @@ def generate_insights(
 
 def store_model_answers(prompts: DataFrame, client: ModelClient, store_path: str, run_date, report_kind: str,
                         partitions: int | None = None, timeout_s: float = 120.0, concurrency: int = 1) -> None:
-    """Call the model for prompts not yet in the store and append the answers.
+    """Call the model for prompts without a good answer in the store and append the answers.
 
     The answers are written by the stage that makes the calls.
     """
     spark = prompts.sparkSession
     day = as_date(run_date)
-    have = read_answers(spark, store_path, day, report_kind).select("prompt_hash")
+    have = read_answers(spark, store_path, day, report_kind).where("status_code = 200").select("prompt_hash")
     todo = prompts.select("prompt_hash", "prompt").join(have, "prompt_hash", "left_anti")
     answered = call_model(todo, client, partitions, timeout_s, concurrency)
     (

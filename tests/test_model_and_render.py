@@ -132,3 +132,18 @@ def test_dataset_prompts_embed_parsed_records(spark):
         expected = assignee_rollup(issue_details(t["snapshots"], manager=manager)).collect()
         assert sorted(r["assignee"] for r in rollup) == sorted(r.assignee for r in expected)
         assert [r["assignee"] for r in rollup] == sorted(r["assignee"] for r in rollup)
+
+
+def test_a_hung_call_fails_alone_and_calls_overlap():
+    import time
+
+    from sprintscope.operators.model import call_all
+
+    def client(prompt):
+        time.sleep(5 if prompt == "hangs" else 0.2)
+        return 200, prompt
+
+    assert call_all(client, ["hangs", "a", "b", "c"], 1.0, 1) == [(-1, None), (200, "a"), (200, "b"), (200, "c")]
+    began = time.monotonic()
+    assert len(call_all(client, ["a"] * 8, 5.0, 8)) == 8
+    assert time.monotonic() - began < 1.0
