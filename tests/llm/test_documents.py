@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from sprintscope.llm.decontamination import contaminated
 from sprintscope.llm.language_model import score_texts
-from sprintscope.llm.licences import find_licences
+from sprintscope.llm.licences import find_licences, usual_templates
 from sprintscope.llm.mixing import mix_sources
 from sprintscope.llm.near_duplicates import near_duplicates
 from sprintscope.llm.quality import learn_quality
@@ -160,6 +160,20 @@ def test_licence_notices(spark, docs, empty):
     assert find_licences(docs).count() == 0 and find_licences(empty).count() == 0
 
 
+def test_licence_texts_and_notices_inside_other_text(spark):
+    before, after = prose(3, 70), prose(4, 50)
+    full = dict((licence, text) for licence, text in usual_templates() if len(text) > 1000)
+    notes = [
+        *(f"{before}\n{text}\n{after}" for text in full.values()),
+        f"{before} this work is licensed under the GNU General Public\nLicense, version 3. {after}",
+        f"{before} Released under the MIT License. {after}",
+    ]
+    table = frame(spark, [(k, t, "a") for k, t in enumerate(notes)])
+    assert sorted((r.doc_id, r.licence) for r in find_licences(table).collect()) == list(enumerate([*full, "GPL-3.0", "MIT"]))
+    own = find_licences(frame(spark, [(1, f"{before}\n{PASSAGE}\n{after}", "a")]), {"own": PASSAGE.replace(" ", "\n", 3)}).collect()
+    assert [(r.licence, r.similarity) for r in own] == [("own", 1.0)]
+
+
 def test_classifiers_on_held_out_documents(spark, empty):
     rows, labels = [], []
     for k in range(600):
