@@ -16,7 +16,7 @@ from sprintscope.llm.mixing import mix_sources
 from sprintscope.llm.near_duplicates import near_duplicates
 from sprintscope.llm.repeats import remove_repeats
 from sprintscope.llm.toxicity import learn_toxicity
-from sprintscope.session import work_dir
+from sprintscope.session import materialize, work_dir
 
 TOXIC = 0.3
 #: About fifty words.
@@ -29,10 +29,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(score("text") < TOXIC)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add a column key that is never null and that only rows of equal id, source and text share."""
+    return docs.withColumn("key", F.md5(F.to_json(F.struct("doc_id", "source", "text")).cast("binary")))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that no other of a smaller id resembles in 80% of their five-word shingles; null ids stay."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """One row of each group linked by sharing 80% of their five-word shingles: that of the smallest id, null ids last.
+
+    Documents without words are no copies of each other and stay.
+    """
+    rows = with_key(docs)
+    groups = near_duplicates(rows, id_col="key").groupBy("key").agg(F.first("component_id").alias("group"), F.max("n_shingles").alias("n"), F.count("*").alias("times"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "n", "times")).alias("first")
+    kept = materialize(rows.select("key", "doc_id").join(groups, "key").groupBy("group").agg(first).select("first.key", (F.expr("first.n > 0 and first.times > 1")).alias("repeated")))
+    single = rows.join(kept.where("not repeated"), "key", "left_semi")
+    repeated = rows.join(kept.where("repeated"), "key", "left_semi").dropDuplicates(["key"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,16 +54,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no item of the benchmark; null ids stay."""
-    found = contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents that hold no item of the benchmark."""
+    rows = with_key(docs)
+    found = contaminated(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="key")
+    return rows.join(found.select("key").distinct(), "key", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it, numbered by the column copy."""
-    taken = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    rows = docs.join(taken, "doc_id")
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies")
+    rows = with_key(docs)
+    taken = mix_sources(rows, id_col="key").where("copies > 0").groupBy("key").agg(F.max("copies").alias("times"))
+    return rows.join(taken, "key").select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
 
 
 STAGES = [

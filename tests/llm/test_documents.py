@@ -208,3 +208,15 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, docs, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, rows, folder).columns == rows.columns
         assert stage(spark, rows.limit(0), folder).count() == 0
+
+
+def test_pipeline_keeps_one_of_repeated_rows_and_rows_without_id(spark, tmp_path):
+    folder = str(tmp_path)
+    texts = [(1, prose("a", 90)), (1, prose("a", 90)), (2, prose("b", 90)), (None, prose("b", 90)), (None, prose("c", 90)), (None, prose("c", 90))]
+    rows = frame(spark, [(k, t, "a") for k, t in texts]).select("doc_id", "text", "lang", "source", "n_chars")
+    rows.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    assert {(r.doc_id, r.text) for r in corpus_pipeline.run(spark, folder).collect()} == {texts[0], texts[2], texts[4]}
+    blank = frame(spark, [(1, "", "a"), (1, "", "a")]).select(*rows.columns)
+    assert corpus_pipeline.keep_one_of_each_group(spark, rows.union(blank), folder).count() == 5
