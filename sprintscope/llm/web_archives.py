@@ -38,10 +38,10 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
 
     Of pages with equal payloads of at least 100 bytes, the one with the
     smallest id is a response and the others are revisits of it.  A null page
-    has an empty payload; control characters and spaces in addresses are
+    has an empty payload, and a null id an empty place in the record's id; control characters and spaces in addresses are
     percent-encoded.
     """
-    rows = pages.select(F.col(id_col).cast("string").alias("id"), F.col(id_col).alias("key"), F.coalesce(url_col, F.lit("")).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
+    rows = pages.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"), F.col(id_col).alias("key"), F.coalesce(url_col, F.lit("")).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha2(F.col("html").cast("binary"), 256)).withColumn("bytes", F.octet_length("html"))
     digests = rows.select("key", "digest", "bytes")
     mean = digests.agg(F.avg("bytes")).first()[0] or 0
@@ -116,6 +116,6 @@ def archived_pages(spark, folder: str) -> DataFrame:
     """Write all pages as archives, read them back and list each page's record."""
     path = work_dir(spark, "archives")
     write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
-    page = lambda name: F.regexp_extract(name, "<urn:page:(.*)>", 1).cast("long")
+    page = lambda name: F.nullif(F.regexp_extract(name, "<urn:page:(.*)>", 1), F.lit("")).cast("long")
     return read_archives(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"))

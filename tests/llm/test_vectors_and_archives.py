@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sprintscope.llm.neighbours import nearest_neighbours
-from sprintscope.llm.web_archives import read_archives, record_offsets, write_archives
+from sprintscope.llm.web_archives import archived_pages, read_archives, record_offsets, write_archives
 
 
 def test_neighbours_recall_order_and_odd_vectors(spark):
@@ -29,6 +29,14 @@ def test_neighbours_recall_order_and_odd_vectors(spark):
     assert nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_a_page_without_id_keeps_its_archive_readable(spark, tmp_path):
+    # Made-up pages.
+    rows = [(None, "u", "first"), (1, "u", "x" * 200), (None, "u", "x" * 200), (2, "u", "last")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1).write.parquet(f"{tmp_path}/pages.parquet")
+    found = archived_pages(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes) for r in found) == [(0, 5), (0, 200), (1, 200), (2, 4)]
+
+
 def test_archives_return_every_page(spark, tmp_path):
     # Made-up pages; some contain text that looks like the start of a record.
     fake = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
