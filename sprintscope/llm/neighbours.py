@@ -6,7 +6,7 @@ priority queue holds the branches seen so far, and the one whose centre has
 the largest inner product with the query is opened next.  How many leaves a
 query visits is calibrated: for a sample of queries the true neighbours are
 found by comparing all vectors, and visits widen until the wanted recall of
-these is reached.
+these is reached.  A query whose leaves hold too few vectors goes on opening more.
 
 Leaves with many vectors are searched in parts.  Of equal vectors only as many
 take part as a result can list.
@@ -75,17 +75,18 @@ class Tree:
             waiting += [(child, rows[near == k]) for k, child in enumerate(self.children[node])]
         return out
 
-    def visits(self, query: np.ndarray, limit: int | None = None) -> list[int]:
-        """Leaves in the order in which the query opens them."""
+    def visits(self, query: np.ndarray, limit: int | None = None, rows: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """Leaves in the order in which the query opens them: ``limit``, or more until they hold ``least`` of the ``rows`` per leaf."""
         nearness = self.centres @ query
-        queue, found = [(-nearness[0], 0)], []
-        while queue and (limit is None or len(found) < limit):
+        queue, found, covered = [(-nearness[0], 0)], [], 0
+        while queue and (limit is None or len(found) < limit or covered < least):
             node = heapq.heappop(queue)[1]
             if self.children[node]:
                 for child in self.children[node]:
                     heapq.heappush(queue, (-nearness[child], child))
             else:
                 found.append(node)
+                covered += rows.get(node, 0) if rows else 0
         return found
 
 
@@ -155,9 +156,11 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
         needed = np.sort([opened[q][leaf] + 1 for q, leaf in zip(truth["query"], truth["leaf"], strict=True)])
         visits = int(needed[int(np.ceil(recall * len(needed))) - 1]) if len(needed) else 1
 
+    held = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}
+
     def walk(frames):
         for frame in frames:
-            yield frame.assign(leaf=[tree.value.visits(np.asarray(v, np.float64), visits) for v in frame["vector"]])
+            yield frame.assign(leaf=[tree.value.visits(np.asarray(v, np.float64), visits, held, k + 1) for v in frame["vector"]])
 
     parts = filed.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
     stored = filed.join(F.broadcast(parts), "leaf").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts")

@@ -29,6 +29,13 @@ def test_neighbours_recall_order_and_odd_vectors(spark):
     assert nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_queries_in_small_leaves_still_find_enough(spark):
+    rng = np.random.default_rng(2)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rng.normal(size=(3000, 8)))], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id") % 50 == 0, k=500, recall=0.01).groupBy("query_id").count().collect()
+    assert len(found) == 60 and {r["count"] for r in found} == {500}
+
+
 def test_a_page_without_id_keeps_its_archive_readable(spark, tmp_path):
     # Made-up pages.
     rows = [(None, "u", "first"), (1, "u", "x" * 200), (None, "u", "x" * 200), (2, "u", "last")]
