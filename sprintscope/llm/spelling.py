@@ -37,7 +37,7 @@ CELL_WORDS = 20_000
 SAMPLED_PER_CELL = 100
 LEAF_WORDS = 64
 #: Pairs compared at once, in letters.
-COMPARED_AT_ONCE = 1 << 24
+COMPARED_AT_ONCE = 1 << 21
 _ALL = np.uint64(2**64 - 1)
 _BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
 # a to z have a place of their own; the other letters share six.
