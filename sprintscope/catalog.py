@@ -28,6 +28,7 @@ from sprintscope.plans import findings as FD
 from sprintscope.plans import history as H
 from sprintscope.plans import jobs as J
 from sprintscope.plans import members as M
+from sprintscope.plans import progress as PG
 from sprintscope.plans import reconciliation as RC
 from sprintscope.plans import reports as RE
 from sprintscope.plans import teams as TM
@@ -71,7 +72,7 @@ def current_issues_strict(spark, folder):
 def latest_snapshot(spark, folder):
     """Newest extract row per issue and sprint over all rows."""
     s, _ = _sp(spark, folder)
-    return L.latest_snapshot(s).select(*L.LATEST_COLUMNS)
+    return L.latest_snapshot(s)
 
 
 def issue_details(spark, folder):
@@ -95,7 +96,7 @@ def named_sprints(spark, folder):
 def in_sprints(spark, folder):
     """Snapshot rows of the active sprints, each row once."""
     s, _ = _sp(spark, folder)
-    return S.in_sprints(s, S.active_sprints(s)).select(
+    return S.in_sprints(s, S.sprint_list(S.active_sprints(s))).select(
         "issue_key", "sprint_name", "execution_timestamp", "backlog", "story_points")
 
 
@@ -340,6 +341,18 @@ def time_in_status(spark, folder):
     return H.time_in_status(s)
 
 
+def weekly_progress_run(spark, folder):
+    """Every sprint's figures as they stood at the end of each of its weeks, kept as a table."""
+    s, p = _sp(spark, folder)
+    return PG.weekly_progress_run(s, p, f"{work_dir(spark, 'weekly_progress')}/weeks")
+
+
+def sprint_closeout_run(spark, folder):
+    """Work committed, added, removed, completed and carried over in each finished sprint, with a table of the issues."""
+    s, _ = _sp(spark, folder)
+    return PG.sprint_closeout_run(s, f"{work_dir(spark, 'sprint_closeout')}/issues")
+
+
 def plan_reconciliation(spark, folder):
     """People and sprints on which tracker and capacity plan disagree, with the issues reports leave out."""
     s, p = _sp(spark, folder)

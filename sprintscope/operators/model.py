@@ -8,9 +8,10 @@ or a timeout counts as a failed call and yields the fallback text.
 Calls have side effects (cost, rate limits).  ``store_model_answers``
 therefore writes the answers in the same stage that makes the calls, as an
 append to an answer store, and readers take the answers from the store:
-no later stage failure can make the calls run again.  Prompts already
-answered are never sent again; failed calls are repeated by the next run.  ``generate_insights`` is the in-memory
-variant for interactive use.
+no later stage failure can make the calls run again.  A prompt with a good
+answer in the store is never sent again, and no later failure takes that
+answer's place; failed calls are repeated by the next run.
+``generate_insights`` is the in-memory variant for interactive use.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprintscope.config import DISABLED_ANSWER
-from sprintscope.operators.replies import answer_text, extract_tagged
+from sprintscope.operators.replies import ANSWERED, answer_text, extract_tagged
 from sprintscope.sources.outbox import as_date, read_answers
 
 ANSWER_COLUMNS = (
@@ -162,7 +163,7 @@ def store_model_answers(prompts: DataFrame, client: ModelClient, store_path: str
     """
     spark = prompts.sparkSession
     day = as_date(run_date)
-    have = read_answers(spark, store_path, day, report_kind).where("status_code = 200").select("prompt_hash")
+    have = read_answers(spark, store_path, day, report_kind).where(F.col("status_code").isin(*ANSWERED)).select("prompt_hash")
     todo = prompts.select("prompt_hash", "prompt").join(have, "prompt_hash", "left_anti")
     answered = call_model(todo, client, partitions, timeout_s, concurrency)
     (
@@ -175,9 +176,9 @@ def store_model_answers(prompts: DataFrame, client: ModelClient, store_path: str
 
 
 def stored_answers(spark, store_path: str, run_date, report_kind: str) -> DataFrame:
-    """Newest stored answer per prompt of one run and report kind."""
+    """Stored answer per prompt of one run and report kind: the newest good one, else the newest failure."""
     rows = read_answers(spark, store_path, as_date(run_date), report_kind)
-    w = Window.partitionBy("prompt_hash").orderBy(F.col("written_at").desc())
+    w = Window.partitionBy("prompt_hash").orderBy(F.col("status_code").isin(*ANSWERED).desc_nulls_last(), F.col("written_at").desc(), "status_code")
     return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(
         "prompt_hash", "status_code", "answer", "commentary")
 

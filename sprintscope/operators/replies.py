@@ -16,15 +16,19 @@ from sprintscope.functions.text import strip_unicode
 
 OPEN_TAG = "<html_output>"
 CLOSE_TAG = "</html_output>"
+ANSWERED = (200, 201)
 
 
 def answer_text(status_code, body) -> Column:
     status, text = F.col(status_code) if isinstance(status_code, str) else status_code, (
         F.col(body) if isinstance(body, str) else body
     )
-    # As the value of a member the body has to parse whole, without anything after it.
-    is_json = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit("}"))).isNotNull()
-    ok = status.isin(200, 201)
+    # The parser ignores what follows a value.  A body that is sound both as a
+    # member of an object and as an element of a list is one value and no more.
+    member = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit("}")))
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    is_json = member.isNotNull() & element.isNotNull()
+    ok = status.isin(*ANSWERED)
     return (
         F.when(ok & is_json, F.coalesce(F.get_json_object(text, "$.response.answer"), F.lit("")))
         .otherwise(F.lit(FALLBACK_ANSWER))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintscope.config import DEFAULT_AS_OF
+from sprintscope.operators.sizing import small_table
 
 
 def as_of_literal(as_of: _dt.datetime | str | None = None) -> Column:
@@ -54,10 +55,17 @@ def sprint_name_frame(snapshots: DataFrame, names) -> DataFrame:
     return spark.createDataFrame([(n,) for n in listed], "sprint_name string")
 
 
+def sprint_list(sprints: DataFrame) -> DataFrame:
+    """``sprints`` as a short list to broadcast, computed now; unchanged when it is too long for that."""
+    listed = small_table(sprints)
+    return sprints if listed is None else listed
+
+
 def in_sprints(snapshots: DataFrame, sprints: DataFrame) -> DataFrame:
     """Rows of the chosen sprints, each exactly as often as in the input.
 
-    A semi join, so a sprint with n rows never multiplies its rows by n.
+    A semi join, so a sprint with n rows never multiplies its rows by n.  With
+    a ``sprint_list`` the rows are filtered where they are read.
     """
     return snapshots.join(sprints.select("sprint_name"), "sprint_name", "left_semi")
 

@@ -122,42 +122,47 @@ def primary_component(raw_details: DataFrame) -> DataFrame:
 
 # Queries over the snapshot table -------------------------------------------
 
-def _details(snapshots: DataFrame, manager=None, flatten_lists=True) -> DataFrame:
-    return issue_details(snapshots, manager=manager, flatten_lists=flatten_lists)
+#: What the functions above read of an issue.
+FACT_COLUMNS = (
+    "sprint_name", "issue_key", "manager", "assignee", "issue_type", "status", "priority", "story_points",
+    "total_capacity_story_points", "spill_over_count", "labels", "component_s",
+)
 
 
 def assignee_rollup_query(snapshots: DataFrame, manager: str | None = None) -> DataFrame:
-    return assignee_rollup(_details(snapshots, manager)).select(
+    columns = ("assignee", "issue_key", "story_points", "total_capacity_story_points", "spill_over_count")
+    return assignee_rollup(issue_details(snapshots, manager=manager, columns=columns)).select(
         "assignee", "issue_keys", "total_story_points", "total_capacity_story_points",
         "spill_over_count", "total_issues",
     )
 
 
 def sprint_totals_query(snapshots: DataFrame) -> DataFrame:
-    return sprint_totals(_details(snapshots)).select(
+    columns = ("sprint_name", "assignee", "issue_key", "story_points", "total_capacity_story_points")
+    return sprint_totals(issue_details(snapshots, columns=columns)).select(
         "sprint_name", "total_story_points", "number_of_issues", "total_capacity", "capacity_utilization"
     )
 
 
 def status_distribution(snapshots: DataFrame) -> DataFrame:
-    return value_distribution(_details(snapshots), "status")
+    return value_distribution(issue_details(snapshots, columns=("sprint_name", "status")), "status")
 
 
 def priority_distribution(snapshots: DataFrame) -> DataFrame:
-    return value_distribution(_details(snapshots), "priority")
+    return value_distribution(issue_details(snapshots, columns=("sprint_name", "priority")), "priority")
 
 
 def spillover_summary_query(snapshots: DataFrame) -> DataFrame:
-    return spillover_summary(_details(snapshots))
+    return spillover_summary(issue_details(snapshots, columns=("sprint_name", "issue_key", "spill_over_count", "story_points")))
 
 
 def label_summary_query(snapshots: DataFrame) -> DataFrame:
-    return label_summary(_details(snapshots, flatten_lists=False))
+    return label_summary(issue_details(snapshots, flatten_lists=False, columns=("sprint_name", "labels")))
 
 
 def blocked_issues_query(snapshots: DataFrame) -> DataFrame:
-    return blocked_issues(_details(snapshots))
+    return blocked_issues(issue_details(snapshots, columns=("sprint_name", "issue_type", "issue_key", "status", "story_points")))
 
 
 def primary_component_query(snapshots: DataFrame) -> DataFrame:
-    return primary_component(_details(snapshots, flatten_lists=False))
+    return primary_component(issue_details(snapshots, flatten_lists=False, columns=("sprint_name", "component_s")))

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from sprintscope.operators.filters import join_null_safe
 from sprintscope.operators.latest import issue_details
-from sprintscope.operators.model import generate_insights
-from sprintscope.operators.sprints import sprint_name_frame
+from sprintscope.operators.model import answers_for, prompt_hash, store_model_answers, stored_answers
+from sprintscope.operators.sprints import in_sprints, sprint_list, sprint_name_frame
 from sprintscope.plans import details as D
 from sprintscope.plans.members import manager_sprint_nested
+from sprintscope.session import materialize
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -49,7 +50,7 @@ def dataset_prompts(snapshots: DataFrame, plan: DataFrame, names) -> DataFrame:
     nested = manager_sprint_nested(snapshots, plan, names)
     metrics = _ordered_records(nested, "manager_name", "sprint_name", nested.columns).select(
         "manager_name", json_records(F.col("records")).alias("metrics_json"))
-    rollup_rows = D.assignee_rollup(issue_details(snapshots, by_manager=True), keys=("manager", "assignee"))
+    rollup_rows = D.assignee_rollup(issue_details(snapshots, by_manager=True, columns=D.FACT_COLUMNS), keys=("manager", "assignee"))
     rollup = _ordered_records(rollup_rows, "manager", "assignee", ROLLUP_FIELDS).select(
         F.col("manager").alias("manager_name"), json_records(F.col("records")).alias("rollup_json"))
     out = join_null_safe(metrics, rollup, ["manager_name"]).withColumn(
@@ -72,25 +73,24 @@ DIGEST_INSTRUCTIONS = (
 def sprint_facts(snapshots: DataFrame, names) -> DataFrame:
     """Per chosen sprint: the issue-level facts as JSON texts."""
     chosen = sprint_name_frame(snapshots, names)
-    raw = issue_details(snapshots, flatten_lists=False).join(chosen, "sprint_name", "left_semi")
-    flat = issue_details(snapshots).join(chosen, "sprint_name", "left_semi")
-    totals = D.sprint_totals(flat).select("sprint_name", json_records(F.struct(
+    issues = issue_details(in_sprints(snapshots, sprint_list(chosen)), flatten_lists=False, columns=D.FACT_COLUMNS)
+    totals = D.sprint_totals(issues).select("sprint_name", json_records(F.struct(
         "total_story_points", "number_of_issues", "total_capacity", "capacity_utilization")).alias("totals"))
 
     def distribution(col):
-        d = D.value_distribution(flat, col)
+        d = D.value_distribution(issues, col)
         return _ordered_records(d, "sprint_name", col, (col, "issue_count")).select(
             "sprint_name", json_records(F.col("records")).alias(f"{col}_counts"))
 
-    spill = D.spillover_summary(flat).select("sprint_name", json_records(F.struct(
+    spill = D.spillover_summary(issues).select("sprint_name", json_records(F.struct(
         "spilled_issues", "spilled_issue_keys", "spilled_points")).alias("spillover"))
-    labels = D.label_summary(raw).select("sprint_name", json_records(F.col("labels")).alias("labels"))
-    blocked = _ordered_records(D.blocked_issues(flat), "sprint_name", "issue_type",
+    labels = D.label_summary(issues).select("sprint_name", json_records(F.col("labels")).alias("labels"))
+    blocked = _ordered_records(D.blocked_issues(issues), "sprint_name", "issue_type",
                                ("issue_type", "blocked_count", "blocked_points", "issue_keys")).select(
         "sprint_name", json_records(F.col("records")).alias("blocked"))
-    component = D.primary_component(raw).select("sprint_name", json_records(F.struct(
+    component = D.primary_component(issues).select("sprint_name", json_records(F.struct(
         "primary_component", "component_count")).alias("component"))
-    rollup = _ordered_records(D.assignee_rollup(flat, keys=("sprint_name", "assignee")), "sprint_name",
+    rollup = _ordered_records(D.assignee_rollup(issues, keys=("sprint_name", "assignee")), "sprint_name",
                               "assignee", ROLLUP_FIELDS).select(
         "sprint_name", json_records(F.col("records")).alias("rollup"))
     out = totals
@@ -116,10 +116,18 @@ def sprint_digest_prompts(snapshots: DataFrame, names) -> DataFrame:
                         prompt.alias("prompt"))
 
 
-def sprint_digest_run(snapshots: DataFrame, names, client=None, stored: DataFrame | None = None,
-                      partitions: int | None = None) -> DataFrame:
-    """Model answer per chosen sprint from its embedded facts."""
-    prompts = sprint_digest_prompts(snapshots, names)
-    answers = generate_insights(prompts, client=client, stored=stored, partitions=partitions)
-    return prompts.join(answers, ["report_kind", "report_key"], "inner").select(
+def sprint_digest_run(snapshots: DataFrame, names, answers_path: str, run_date, client=None,
+                      partitions: int | None = None, concurrency: int = 8) -> DataFrame:
+    """Model answer per chosen sprint from its embedded facts.
+
+    Answers go to the store at ``answers_path`` and come from there, so neither
+    reading the result again nor a second run of the day pays for them twice.
+    Without a client, sprints without a stored answer get a placeholder.
+    """
+    prompts = materialize(sprint_digest_prompts(snapshots, names).withColumn("prompt_hash", prompt_hash()))
+    if client is not None:
+        store_model_answers(prompts, client, answers_path, run_date, "digest", partitions=partitions, concurrency=concurrency)
+    store = stored_answers(snapshots.sparkSession, answers_path, run_date, "digest")
+    answers = answers_for(prompts.select("report_kind", "report_key", "prompt_hash"), None, store)
+    return prompts.drop("prompt_hash").join(answers, ["report_kind", "report_key"], "inner").select(
         F.col("report_key").alias("sprint_name"), "prompt", "status_code", "answer", "commentary", "answer_source")

@@ -100,34 +100,29 @@ def capacity_verdicts(snapshots: DataFrame, plan: DataFrame, as_of=None,
 def findings_from_members(level: DataFrame, capacity: DataFrame, v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Findings per sprint from member-level rows and per-sprint team capacity.
 
-    Team totals are window sums over the sprint's member rows (the same sums the
-    sprint figures use); the sprint's first member row carries the team findings.
+    Members are judged row by row and teams by the sums over their members, so
+    no task holds a whole sprint.
     """
-    sprint = Window.partitionBy("sprint_name")
-    first = Window.partitionBy("sprint_name").orderBy(
-        *[F.col(k).asc_nulls_first() for k in ("assignee", "email", "manager")])
-    rows = (
-        level.join(capacity.select("sprint_name", "team_capacity"), "sprint_name", "left")
-        .withColumn("_team_points", F.sum("assigned_points").over(sprint))
-        .withColumn("_first", F.row_number().over(first) == 1)
-    )
-    a, c = F.col("_team_points"), F.col("team_capacity")
-    ma, mc = F.col("assigned_points"), F.col("individual_capacity")
-    null_text, null_pct = F.lit(None).cast("string"), F.lit(None).cast("double")
-
-    def finding(cond, kind, member, pct):
-        return F.when(cond, F.struct(F.lit(kind).alias("kind"), member.alias("member"),
-                                     pct.alias("percent_of_capacity")))
-
-    findings = F.array(
-        finding(F.col("_first") & (a > c), "team_overallocated", null_text, null_pct),
-        finding(F.col("_first") & (a < c * F.lit(v.observation_team_unused)), "team_unused_capacity",
-                null_text, null_pct),
-        finding(ma > mc * F.lit(v.observation_member_over), "member_overallocated", display_name("assignee"),
-                F.when(mc != 0, F.round(ma / mc * F.lit(100.0), 1))),
-    )
-    exploded = rows.select("sprint_name", F.explode(F.filter(findings, lambda x: x.isNotNull())).alias("f"))
-    return exploded.select("sprint_name", "f.kind", "f.member", "f.percent_of_capacity")
+    def finding(cond, kind, member=None, pct=None):
+        return F.when(cond, F.struct(F.lit(kind).alias("kind"), F.lit(member).cast("string").alias("member"),
+                                     F.lit(pct).cast("double").alias("percent_of_capacity")))
+
+    def told(rows, *findings):
+        return rows.select("sprint_name", F.explode(F.array_compact(F.array(*findings))).alias("f")).select("sprint_name", "f.*")
+
+    points, capacity_points = F.col("_team_points"), F.col("team_capacity")
+    teams = level.groupBy("sprint_name").agg(F.sum("assigned_points").alias("_team_points")).join(
+        capacity.select("sprint_name", "team_capacity"), "sprint_name")
+    of_teams = told(
+        teams,
+        finding(points > capacity_points, "team_overallocated"),
+        finding(points < capacity_points * F.lit(v.observation_team_unused), "team_unused_capacity"))
+    own, limit = F.col("assigned_points"), F.col("individual_capacity")
+    of_members = told(
+        level,
+        finding(own > limit * F.lit(v.observation_member_over), "member_overallocated", display_name("assignee"),
+                F.when(limit != 0, F.round(own / limit * F.lit(100.0), 1))))
+    return of_teams.unionByName(of_members)
 
 
 def sprint_capacity(plan: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ report and a restart repeats nothing already done:
    client is called for the remaining prompts only, and the stage that
    calls it appends the answers to the store before anything renders;
 4. render from the stored answers and write the outbox partition
-   (run_date, report_kind) with dynamic overwrite.
+   (run_date, report_kind) as a new version, which replaces the one before
+   it only once it is complete.
 
 With ``resume=True`` complete rows already in the outbox partition are
 kept as they are and only missing reports are rendered.
@@ -44,8 +45,7 @@ from sprintscope.sources.outbox import as_date, read_outbox, write_outbox
 
 @dataclass
 class ReportRun:
-    """Result of a run: ``outbox`` reads the written partition (a later run of the
-    same date and kind replaces it), ``summary`` counts outcomes and ``skipped``
+    """Result of a run: ``outbox`` reads the version this run has written, ``summary`` counts outcomes and ``skipped``
     lists the subjects left out, with the reason in its columns."""
 
     outbox: DataFrame
@@ -82,8 +82,10 @@ def run_reports(
     default_address: str | None = None,
     resume: bool = False,
     model_partitions: int | None = None,
+    concurrency: int = 8,
     v: Vocabulary = DEFAULT_VOCABULARY,
 ) -> ReportRun:
+    """Write the messages of one report kind; ``concurrency`` model calls run at once in each of ``model_partitions`` tasks."""
     spark = fig.sprints.sparkSession
     checkpoint_root(spark)
     day = as_date(run_date)
@@ -118,7 +120,8 @@ def run_reports(
     if client is not None:
         need = prompts if logged is None else prompts.join(
             logged.select("report_kind", "report_key"), ["report_kind", "report_key"], "left_anti")
-        store_model_answers(need, client, answers_path, day, kind, partitions=model_partitions)
+        store_model_answers(need, client, answers_path, day, kind, partitions=model_partitions,
+                            concurrency=concurrency)
     store = stored_answers(spark, answers_path, day, kind)
     answers = answers_for(prompts.select("report_kind", "report_key", "prompt_hash"), logged, store)
 
@@ -127,36 +130,37 @@ def run_reports(
     if kept is not None:
         again = todo.join(kept, "report_key", "inner")
         old = build_outbox(again.select("report_kind", "report_key", "html"), todo, day, sender)
-        # The kept rows are read from the partition this write replaces, so the
-        # result is materialised in the checkpoint folder first.
-        final = materialize(final.unionByName(old.select(*OUTBOX_COLUMNS)))
+        final = final.unionByName(old.select(*OUTBOX_COLUMNS))
     write_outbox(final, outbox_path, day, kind)
     return ReportRun(outbox=read_outbox(spark, outbox_path, day, kind), summary=summary, skipped=skipped)
 
 
 def sprint_report_run(snapshots, plan, rules, outbox_path, answers_path, run_date, sender,
-                      replies=None, client=None, override=None, as_of=None, resume=False) -> ReportRun:
-    """One routed message per active sprint with members and recipients."""
+                      replies=None, client=None, override=None, as_of=None, resume=False, **model) -> ReportRun:
+    """One routed message per active sprint with members and recipients.
+
+    ``model`` may set ``model_partitions`` and ``concurrency`` (see ``run_reports``).
+    """
     fig = Figures.build(snapshots, plan, as_of)
     return run_reports("sprint", fig, outbox_path, answers_path, run_date, sender, rules=rules,
-                       replies=replies, client=client, override=override, resume=resume)
+                       replies=replies, client=client, override=override, resume=resume, **model)
 
 
 def manager_report_run(snapshots, plan, contacts, outbox_path, answers_path, run_date, sender,
                        default_address, replies=None, client=None, override=None, as_of=None,
-                       resume=False) -> ReportRun:
+                       resume=False, **model) -> ReportRun:
     """One message per manager across all active sprints, addressed from the contact list."""
     fig = Figures.build(snapshots, plan, as_of)
     return run_reports("manager", fig, outbox_path, answers_path, run_date, sender, contacts=contacts,
                        replies=replies, client=client, override=override, default_address=default_address,
-                       resume=resume)
+                       resume=resume, **model)
 
 
 def manager_sprint_report_run(snapshots, plan, contacts, outbox_path, answers_path, run_date, sender,
                               default_address, replies=None, client=None, override=None, as_of=None,
-                              resume=False) -> ReportRun:
+                              resume=False, **model) -> ReportRun:
     """One message per manager and active sprint with the manager's leaderboard."""
     fig = Figures.build(snapshots, plan, as_of)
     return run_reports("manager_sprint", fig, outbox_path, answers_path, run_date, sender, contacts=contacts,
                        replies=replies, client=client, override=override, default_address=default_address,
-                       resume=resume)
+                       resume=resume, **model)

@@ -17,7 +17,7 @@ from sprintscope.operators.capacity import attach_org, member_capacity
 from sprintscope.functions.text import normalize_id
 from sprintscope.operators.filters import exclude_backlog, join_null_safe, require_non_blank
 from sprintscope.operators.latest import current_issues
-from sprintscope.operators.sprints import active_sprints, in_sprints, sprint_name_frame
+from sprintscope.operators.sprints import active_sprints, in_sprints, sprint_list, sprint_name_frame
 from sprintscope.plans.teams import (
     MANAGER_SPRINT_COLUMNS,
     STRICT_MEMBER_KEYS,
@@ -97,7 +97,7 @@ def manager_sprint_metrics(snapshots: DataFrame, plan: DataFrame, as_of=None,
     sprints and repeats on each sprint row; ``members_per_sprint`` computes
     it within each sprint.
     """
-    sprints = active_sprints(snapshots, as_of)
+    sprints = sprint_list(active_sprints(snapshots, as_of))
     base = current_issues(snapshots, plan, as_of, strict=True, sprints=sprints, v=v)
     level = member_level(base, STRICT_MEMBER_KEYS, v)
     figures = manager_sprint_figures(base, plan, sprints, v, level=level)
@@ -130,7 +130,7 @@ def _leaderboard(tuples: DataFrame, v: Vocabulary) -> DataFrame:
     agg = tuples.groupBy("manager", "assignee", "email").agg(
         F.max("capacity").alias("capacity"),
         F.sum("story_points").alias("story_points"),
-        R.completed_points(v).alias("completed_story_points"),
+        F.coalesce(R.completed_points(v), F.lit(0.0)).alias("completed_story_points"),
     )
     return agg.withColumn(
         "completion_rate", R.point_completion_rate("completed_story_points", "story_points")
@@ -146,7 +146,7 @@ def member_leaderboard(snapshots: DataFrame, plan: DataFrame, as_of=None, manage
     and different issues with equal values count once.  ``manager=None``
     computes every manager at once.
     """
-    sprints = active_sprints(snapshots, as_of)
+    sprints = sprint_list(active_sprints(snapshots, as_of))
     rows = require_non_blank(
         exclude_backlog(in_sprints(snapshots.select("sprint_name", "employee_id", "assignee", "email",
                                                     "story_points", "status", "backlog"), sprints), v),
@@ -221,7 +221,7 @@ MEMBER_PERFORMANCE_FIELDS = (
 def named_sprint_pairs(snapshots: DataFrame, plan: DataFrame, names,
                        v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Backlog-free rows of the named sprints paired with raw plan rows."""
-    sprints = sprint_name_frame(snapshots, names)
+    sprints = sprint_list(sprint_name_frame(snapshots, names))
     rows = exclude_backlog(in_sprints(snapshots, sprints), v)
     plan_rows = plan.join(sprints.select(F.col("sprint_name").alias("current_sprint")),
                           "current_sprint", "left_semi")
@@ -249,14 +249,11 @@ def manager_sprint_nested(snapshots: DataFrame, plan: DataFrame, names,
     if capacity not in ("distinct", "plan"):
         raise ValueError("capacity must be 'distinct' or 'plan'")
     tuples = named_sprint_pairs(snapshots, plan, names, v).select(*NESTED_TUPLE_COLUMNS).distinct()
-    figures = tuples.groupBy("manager", "sprint_name").agg(
-        *R.sprint_bounds(),
-        R.assigned_points(),
-        *R.team_counts(),
-        R.completed_issues(v),
-        R.completed_points(v).alias("completed_points"),
-        *R.mix(v),
-    )
+    # One roll-up serves the team figures, the capacity and the member figures.
+    work = tuples.groupBy("manager", "sprint_name", "assignee", "email", "issue_key", "capacity").agg(
+        *R.sprint_bounds(), R.assigned_points(), R.completed_issues(v), R.completed_points(v).alias("completed_points"), *R.mix(v))
+    sums = [F.sum(c).alias(c) for c in ("assigned_points", "completed_issues_count", "completed_points", *R.MIX_COLUMNS)]
+    figures = work.groupBy("manager", "sprint_name").agg(*R.sprint_bounds(), *R.team_counts(), *sums)
     if capacity == "plan":
         chosen = sprint_name_frame(snapshots, names)
         team_cap = plan.join(chosen.select(F.col("sprint_name").alias("current_sprint")), "current_sprint",
@@ -264,13 +261,13 @@ def manager_sprint_nested(snapshots: DataFrame, plan: DataFrame, names,
             F.sum("total_capacity_story_points").alias("team_capacity"))
         cap_keys = ["manager", "sprint_name"]
     else:
-        team_cap = tuples.groupBy("manager").agg(F.sum_distinct("capacity").alias("team_capacity"))
+        team_cap = work.groupBy("manager").agg(F.sum_distinct("capacity").alias("team_capacity"))
         cap_keys = ["manager"]
     member_keys = ["manager", "sprint_name"] if members_per_sprint else ["manager"]
-    members = tuples.groupBy(*member_keys, "assignee", "email").agg(
+    members = work.groupBy(*member_keys, "assignee", "email").agg(
         F.max("capacity").alias("capacity_points"),
-        R.assigned_points(),
-        R.completed_points(v).alias("completed_story_points"),
+        F.sum("assigned_points").alias("assigned_points"),
+        F.sum("completed_points").alias("completed_story_points"),
     )
     members = (
         members.withColumn("rate_of_completion",

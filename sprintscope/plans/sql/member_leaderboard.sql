@@ -11,7 +11,7 @@ lb_t AS (
     AND s.assignee IS NOT NULL AND s.assignee <> ''
 ), lb AS (
   SELECT manager, assignee, email, max(capacity) AS capacity, sum(story_points) AS story_points,
-    sum(CASE WHEN status IN ('Done', 'APPROVE DEFINITION OF DONE') THEN story_points ELSE 0 END) AS completed_story_points,
+    coalesce(sum(CASE WHEN status IN ('Done', 'APPROVE DEFINITION OF DONE') THEN story_points ELSE 0 END), 0) AS completed_story_points,
     round(CASE WHEN sum(story_points) > 0 THEN sum(CASE WHEN status IN ('Done', 'APPROVE DEFINITION OF DONE') THEN story_points ELSE 0 END) / sum(story_points) * 100 ELSE 0 END, 2) AS completion_rate
   FROM lb_t GROUP BY manager, assignee, email
 )

@@ -15,7 +15,7 @@ from sprintscope.config import DEFAULT_VOCABULARY, Vocabulary
 from sprintscope.functions import rules as R
 from sprintscope.operators.capacity import team_capacity
 from sprintscope.operators.latest import current_issues
-from sprintscope.operators.sprints import active_sprints
+from sprintscope.operators.sprints import active_sprints, sprint_list
 
 SPRINT_METRIC_COLUMNS = (
     "sprint_name", "sprint_start_date", "sprint_end_date", "team_capacity", "assigned_points",
@@ -98,14 +98,18 @@ MEMBER_KEYS = ("sprint_name", "assignee", "email", "manager")
 
 
 def sprint_figures(base: DataFrame, plan: DataFrame, v: Vocabulary = DEFAULT_VOCABULARY,
-                   rate_basis: str = "issues", level: DataFrame | None = None, extra=()) -> DataFrame:
+                   rate_basis: str = "issues", level: DataFrame | None = None, extra=(),
+                   by=("sprint_name",)) -> DataFrame:
     """Sprint health over a base of current issues (see ``sprint_metrics``).
 
+    ``by`` may add columns to the sprint when the base holds one row per issue
+    and ``by``, such as the week.
+
     ``extra`` aggregates over the member-level rows are added per sprint, so a
     caller needing a member-derived figure does not compute the base twice.
     """
-    level = member_level(base, MEMBER_KEYS, v) if level is None else level
-    agg = _roll_up(level, ["sprint_name"], extra)
+    level = member_level(base, (*by, "assignee", "email", "manager"), v) if level is None else level
+    agg = _roll_up(level, by, extra)
     cap = plan.groupBy(F.col("current_sprint").alias("sprint_name")).agg(
         F.sum("total_capacity_story_points").alias("team_capacity")
     )
@@ -137,18 +141,26 @@ def sprint_metrics_points_rate(snapshots: DataFrame, plan: DataFrame, as_of=None
 
 def manager_figures(base: DataFrame, plan: DataFrame, sprints: DataFrame,
                     v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    agg = base.groupBy("manager").agg(
-        R.assigned_points(), *R.team_counts(), R.completed_issues(v), *R.mix(v)
-    )
+    """Team figures per manager over a strict base.
+
+    An issue may sit in several sprints and pass from one member to another.
+    One row per member and issue is enough to count both exactly: members
+    from the rows summed per member, issues from the distinct keys.
+    """
+    sums = ("assigned_points", "completed_issues_count", *R.MIX_COLUMNS)
+    work = base.groupBy("manager", "assignee", "issue_key").agg(R.assigned_points(), R.completed_issues(v), *R.mix(v))
+    members = work.groupBy("manager", "assignee").agg(*[F.sum(c).alias(c) for c in sums])
+    teams = members.groupBy("manager").agg(F.count("assignee").alias("team_members_count"), *[F.sum(c).alias(c) for c in sums])
+    issues = work.select("manager", "issue_key").distinct().groupBy("manager").agg(F.count("issue_key").alias("total_issues_count"))
     cap = team_capacity(plan, sprints, keys=("manager",))
-    joined = agg.join(cap, "manager", "left")
+    joined = teams.join(issues, "manager").join(cap, "manager", "left")
     return _team_rates(joined, "team_completion_rate", v.team_under, v.team_unused, "issues")
 
 
 def manager_metrics(snapshots: DataFrame, plan: DataFrame, as_of=None,
                     v: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Each manager's team across all active sprints (strict manager pairing)."""
-    sprints = active_sprints(snapshots, as_of)
+    sprints = sprint_list(active_sprints(snapshots, as_of))
     base = current_issues(snapshots, plan, as_of, strict=True, sprints=sprints, v=v)
     return manager_figures(base, plan, sprints, v).select(*MANAGER_METRIC_COLUMNS)
 

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from sprintscope.schemas import PLAN_COLUMNS, PLAN_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from sprintscope.operators.sizing import broadcast_if_small
 from sprintscope.session import materialize
-from sprintscope.sources.outbox import path_exists
+from sprintscope.sources.versions import path_exists
 
 FILE_PARTITION = "ingest_file"
 

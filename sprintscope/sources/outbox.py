@@ -1,8 +1,9 @@
-"""The outbox table: finished messages, partitioned by run date and report kind.
+"""The outbox of finished messages and the store of model answers.
 
-Writes use dynamic partition overwrite, so a rerun replaces exactly its
-own (run_date, report_kind) partition: Spark stages the files and swaps
-the partition folder in at job commit, leaving other partitions alone.
+The outbox has a folder per run date and report kind, replaced as a whole:
+a run publishes a new version of its folder (see ``sources.versions``), so a
+run that stops leaves the messages before it untouched.  The answer store is
+only ever added to.
 """
 
 from __future__ import annotations
@@ -11,15 +12,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sprintscope.schemas import ANSWERS_SCHEMA, OUTBOX_COLUMNS, OUTBOX_SCHEMA
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+from sprintscope.sources.versions import path_exists, publish, read_published
 
 
 def as_date(run_date) -> _dt.date:
@@ -30,34 +26,26 @@ def as_date(run_date) -> _dt.date:
     return _dt.date.fromisoformat(str(run_date))
 
 
-def write_partitioned(df: DataFrame, path: str, columns=("run_date", "report_kind")) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*columns)
-        .parquet(path)
-    )
+def _partition(path: str, run_date, report_kind: str) -> str:
+    return f"{path}/run_date={as_date(run_date).isoformat()}/report_kind={report_kind}"
 
 
 def write_outbox(outbox: DataFrame, path: str, run_date, report_kind: str) -> None:
-    """Store the finished messages of one run; replaces that run's partition, also when there are none."""
+    """Store the finished messages of one run in place of that run's earlier ones, also when there are none."""
     columns = [c for c in OUTBOX_COLUMNS if c not in ("run_date", "report_kind")]
-    partition = f"{path}/run_date={as_date(run_date).isoformat()}/report_kind={report_kind}"
-    outbox.select(*columns).write.mode("overwrite").parquet(partition)
-
-
-def _read_partition(spark: SparkSession, path: str, schema, run_date, report_kind: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(path)
-    return df.filter((F.col("run_date") == F.lit(as_date(run_date))) & (F.col("report_kind") == F.lit(report_kind)))
+    publish(outbox.select(*columns), _partition(path, run_date, report_kind))
 
 
 def read_outbox(spark: SparkSession, path: str, run_date, report_kind: str) -> DataFrame:
-    """One (run_date, report_kind) partition of the outbox (empty when absent)."""
-    return _read_partition(spark, path, OUTBOX_SCHEMA, run_date, report_kind).select(*OUTBOX_COLUMNS)
+    """The messages of one run date and report kind (empty when there are none)."""
+    schema = T.StructType([f for f in OUTBOX_SCHEMA.fields if f.name not in ("run_date", "report_kind")])
+    rows = read_published(spark, _partition(path, run_date, report_kind), schema)
+    return rows.select(F.lit(as_date(run_date)).alias("run_date"), F.lit(report_kind).alias("report_kind"), "*").select(*OUTBOX_COLUMNS)
 
 
 def read_answers(spark: SparkSession, path: str, run_date, report_kind: str) -> DataFrame:
     """Stored model answers of one run and report kind (empty when absent)."""
-    return _read_partition(spark, path, ANSWERS_SCHEMA, run_date, report_kind)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ANSWERS_SCHEMA)
+    df = spark.read.schema(ANSWERS_SCHEMA).parquet(path)
+    return df.filter((F.col("run_date") == F.lit(as_date(run_date))) & (F.col("report_kind") == F.lit(report_kind)))

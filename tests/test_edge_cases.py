@@ -1,6 +1,9 @@
 """Cases where files, rules, managers or replies are not as usual; all rows are made up for the tests."""
 
 import datetime as dt
+import tempfile
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -54,3 +57,34 @@ def test_a_run_without_messages_empties_its_partition(spark, tmp_path):
     assert read_outbox(spark, path, day, "sprint").count() == 1
     write_outbox(none, path, day, "sprint")
     assert read_outbox(spark, path, day, "sprint").count() == 0 and read_outbox(spark, path, day, "manager").count() == 1
+
+
+def test_a_failed_rewrite_leaves_the_messages_in_place(spark):
+    from sprintscope.sources.versions import current_version
+
+    path, day = tempfile.mkdtemp(prefix="run-", dir="/tmp"), "2025-02-05"
+    row = read_outbox(spark, path, day, "sprint")
+    one = spark.range(3).select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "report_key" else F.concat(F.lit("S"), F.col("id")).alias("report_key")
+                                  for f in row.schema.fields])
+    write_outbox(one, path, day, "sprint")
+    version = current_version(spark, f"{path}/run_date={day}/report_kind=sprint")
+    broken = one.withColumn("html", F.when(F.col("report_key") == "S2", F.raise_error(F.lit("stopped"))).otherwise("new"))
+    with pytest.raises(Exception, match="stopped"):
+        write_outbox(broken, path, day, "sprint")
+    kept = read_outbox(spark, path, day, "sprint").collect()
+    assert sorted(r.report_key for r in kept) == ["S0", "S1", "S2"] and {r.html for r in kept} == {None}
+    assert current_version(spark, f"{path}/run_date={day}/report_kind=sprint") == version
+    # A new version may be made from the rows it replaces.
+    write_outbox(read_outbox(spark, path, day, "sprint").where("report_key <> 'S0'"), path, day, "sprint")
+    assert read_outbox(spark, path, day, "sprint").count() == 2
+
+
+def test_replies_that_are_more_than_one_value_get_the_fallback(spark):
+    from sprintscope.config import FALLBACK_ANSWER
+    from sprintscope.operators.replies import answer_text
+
+    good = '{"response":{"answer":"a"}}'
+    # Bodies made up to look like JSON at their start.
+    bodies = [good, good + ',"x":1', good + "}", good + "]", good + "," + good, good + " trailing", "", None]
+    rows = spark.createDataFrame([(k, 200, b) for k, b in enumerate(bodies)], "k int, s int, b string").orderBy("k")
+    assert [r[0] for r in rows.select(answer_text("s", "b")).collect()] == ["a"] + [FALLBACK_ANSWER] * (len(bodies) - 1)

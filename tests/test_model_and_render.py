@@ -69,6 +69,41 @@ def test_store_skips_answered_prompts(spark):
     assert stored_answers(spark, store, "2025-02-05", "sprint").count() == 2
 
 
+def test_a_good_answer_is_kept_and_paid_once(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log, store = os.path.join(root, "calls.txt"), os.path.join(root, "store")
+    prompts = _prompts(spark, [("sprint", "A", "empty"), ("sprint", "B", "busy")]).withColumn("prompt_hash", F.xxhash64("prompt"))
+    for _ in range(2):
+        store_model_answers(prompts, CountingClient(log), store, "2025-02-05", "sprint")
+    # The client answers "empty" with status 201; only the failed call is repeated.
+    assert sorted(open(log).read().splitlines()) == ["busy", "busy", "empty"]
+    # A later failure, as an older version of a job might have stored it, doesn't take the answer's place.
+    later = spark.read.parquet(store).where("status_code = 201").withColumn("status_code", F.lit(503)).withColumn(
+        "answer", F.lit(FALLBACK_ANSWER)).withColumn("written_at", F.current_timestamp())
+    later.write.mode("append").partitionBy("run_date", "report_kind").parquet(store)
+    kept = {r.status_code: r.answer for r in stored_answers(spark, store, "2025-02-05", "sprint").collect()}
+    assert kept == {201: "", 503: FALLBACK_ANSWER}
+
+
+def test_digest_answers_are_stored(spark):
+    from sprintscope.operators.sprints import active_sprints
+    from sprintscope.plans.digest import sprint_digest_run
+    from sprintscope.sources.tables import read_inputs
+    from tests.conftest import data_dir
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log, snapshots = os.path.join(root, "calls.txt"), read_inputs(spark, data_dir("sf0.001"))["snapshots"]
+    chosen = active_sprints(snapshots)
+    first = sprint_digest_run(snapshots, chosen, f"{root}/answers", "2025-02-05", CountingClient(log))
+    answers = {r.sprint_name: r.answer for r in first.collect()}
+    assert set(answers) == {r.sprint_name for r in chosen.collect()} and first.count() == len(answers)
+    again = sprint_digest_run(snapshots, chosen, f"{root}/answers", "2025-02-05", CountingClient(log))
+    assert {r.sprint_name: r.answer for r in again.collect()} == answers
+    prompts = [r.prompt for r in first.collect()]
+    assert open(log).read() == "".join(sorted((p + "\n" for p in prompts), key=open(log).read().index))
+    assert all(name in prompt and "Issues per status" in prompt for name, prompt in ((r.sprint_name, r.prompt) for r in first.collect()))
+
+
 def test_number_text_and_escaping(spark):
     df = spark.createDataFrame([(10.0, "<script>alert('x')</script> & co", "<p>ok</p><script>bad()</script>"),
                                 (12.5, None, "<b onclick='x'>hi</b>"), (1e7, "a", None), (None, "b", "c")],
