@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from sprintscope.schemas import PLAN_COLUMNS, PLAN_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from sprintscope.operators.sizing import broadcast_if_small
 from sprintscope.session import materialize
-from sprintscope.sources.versions import path_exists
+from sprintscope.sources.versions import path_exists, publish, read_published
 
 FILE_PARTITION = "ingest_file"
 
@@ -140,7 +140,12 @@ def plan_ingest(
     quarantine_path: str,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Load a capacity sheet, replacing the plan rows of every sprint it covers."""
+    """Load a capacity sheet, replacing the plan rows of every sprint it names.
+
+    Rows that fail a check go to the quarantine table, in a partition of their
+    own for each sheet, and their sprint's old rows are replaced all the same.
+    The plan table changes as a whole.
+    """
     raw = sheet if isinstance(sheet, DataFrame) else reduce(
         lambda a, b: a.unionByName(b, allowMissingColumns=True), _read_raw(spark, sheet, fmt, PLAN_SCHEMA))
     typed, failures = _typed(raw, PLAN_SCHEMA)
@@ -156,12 +161,14 @@ def plan_ingest(
     checked = materialize(checked.withColumn("_reason", reason))
     good = checked.filter(F.col("_reason") == "").select(*PLAN_COLUMNS)
     bad = checked.filter(F.col("_reason") != "").select(F.col("_reason").alias("reason"), F.col("_raw").alias("raw_row"))
-    good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("current_sprint").parquet(plan_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    # The same sheet has the same number, whatever the order of its rows.
+    load = checked.agg(F.sum(F.xxhash64("_raw").cast("decimal(38,0)"))).first()[0]
+    bad.withColumn("load", F.lit(str(load))).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("load").parquet(quarantine_path)
+    named = checked.select("current_sprint").where("current_sprint is not null").distinct()
+    publish(read_plan_table(spark, plan_path).join(named, "current_sprint", "left_anti").select(*PLAN_COLUMNS).unionByName(good), plan_path)
     return read_plan_table(spark, plan_path)
 
 
 def read_plan_table(spark: SparkSession, plan_path: str) -> DataFrame:
-    if not path_exists(spark, plan_path):
-        return spark.createDataFrame([], PLAN_SCHEMA)
-    return spark.read.schema(PLAN_SCHEMA).parquet(plan_path).select(*PLAN_COLUMNS)
+    return read_published(spark, plan_path, PLAN_SCHEMA).select(*PLAN_COLUMNS)

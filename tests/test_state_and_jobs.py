@@ -12,13 +12,17 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from sprintscope.operators.latest import LATEST_COLUMNS, latest_snapshot
+from sprintscope.operators.latest import LATEST_COLUMNS, full_tie_order, latest_snapshot
 from sprintscope.plans import jobs as J
 from sprintscope.plans.teams import sprint_metrics
 from sprintscope.sources import ingest as IN
 from sprintscope.sources.tables import read_inputs
-from sprintscope.streaming.latest import STREAM_COLUMNS, current_issue_upsert, snapshot_stream_latest
+from sprintscope.sources.versions import publish
+from sprintscope.streaming import metrics
+from sprintscope.streaming.latest import KEYS, STREAM_COLUMNS, current_issue_upsert, snapshot_stream_latest
 from sprintscope.streaming.metrics import SINK_COLUMNS, snapshot_stream_sprint_metrics
+from sprintscope.schemas import SNAPSHOT_COLUMNS
+from sprintscope.streaming.state import merge_newest
 from tests.conftest import data_dir
 from tests.oracle import norm
 
@@ -80,7 +84,16 @@ def test_stream_latest_with_restart(spark, inputs):
     assert rows(result) == rows(latest_snapshot(s), STREAM_COLUMNS)
 
 
-def test_stream_sprint_metrics(spark, inputs):
+def test_a_repeated_batch_reports_its_changes_again(spark, inputs):
+    s, root = inputs["snapshots"], scratch()
+    s.coalesce(1).write.parquet(f"{root}/source")
+    # As if a run had stopped after saving the state of its first batch.
+    merge_newest(s.select(*SNAPSHOT_COLUMNS), f"{root}/state", KEYS, full_tie_order(list(SNAPSHOT_COLUMNS), KEYS), 8, batch_id=0)
+    result = snapshot_stream_latest(spark, f"{root}/source", f"{root}/state", f"{root}/changes", f"{root}/ck", buckets=8)
+    assert rows(spark.read.parquet(f"{root}/changes"), STREAM_COLUMNS) == rows(result) == rows(latest_snapshot(s), STREAM_COLUMNS)
+
+
+def test_stream_sprint_metrics(spark, inputs, monkeypatch):
     s, p = inputs["snapshots"], inputs["plan"]
     root = scratch()
     folders = split_files(s, f"{root}/parts")
@@ -92,6 +105,17 @@ def test_stream_sprint_metrics(spark, inputs):
         for f in os.listdir(folder):
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(folder, f), os.path.join(source, f"p{i}.parquet"))
+    calls = []
+
+    def stops(df, path, *by):
+        calls.append(path)
+        if len(calls) == 4:  # the figures of the second batch, after its state and sprints are saved
+            raise RuntimeError("stopped")
+        publish(df, path, *by)
+
+    monkeypatch.setattr(metrics, "publish", stops)
+    with pytest.raises(Exception, match="stopped"):
+        snapshot_stream_sprint_metrics(spark, source, p, f"{root}/work", f"{root}/ck", max_files_per_trigger=1, buckets=8)
     result = snapshot_stream_sprint_metrics(spark, source, p, f"{root}/work", f"{root}/ck",
                                             max_files_per_trigger=1, buckets=8)
     assert rows(result) == rows(sprint_metrics(s, p), SINK_COLUMNS)
@@ -132,6 +156,20 @@ def test_plan_ingest_replaces_covered_sprints(spark, inputs):
     assert rows(IN.plan_ingest(spark, sheet, f"{root}/plan", f"{root}/quarantine")) == sorted(inside + outside, key=repr)
 
 
+def test_plan_ingest_keeps_odd_names_and_quarantine(spark, inputs):
+    root, schema = scratch(), inputs["plan"].schema
+
+    def load(*sheet):
+        return IN.plan_ingest(spark, spark.createDataFrame([(*r, None, None, None) for r in sheet], schema), f"{root}/plan", f"{root}/bad")
+
+    first = load(("U1", "", "M", 1.0), ("U2", "S1", "M", 2.0), (None, "S2", "M", 3.0))
+    assert {r.current_sprint for r in first.collect()} == {"", "S1"}
+    # All rows of S1 fail now; its old row goes nevertheless.
+    assert [r.current_sprint for r in load((None, "S1", "M", 9.0)).collect()] == [""]
+    assert load(("U3", "S3", "M", None)).count() == 2 and first.count() == 2
+    assert sorted(r.reason for r in spark.read.parquet(f"{root}/bad").collect()) == ["missing employee_id"] * 2
+
+
 def test_report_run_rerun_and_resume(spark):
     from sprintscope.schemas import OUTBOX_SCHEMA
 
