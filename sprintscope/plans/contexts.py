@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sprintscope.config import DEFAULT_VOCABULARY, Vocabulary
 from sprintscope.functions import rules as R
 from sprintscope.functions.text import first_name, long_date
-from sprintscope.plans.findings import delivery_figures, verdict_columns
+from sprintscope.plans.findings import verdict_columns
 from sprintscope.plans.reports import Figures, _cards, _nulls_last
 
 SCORES = ("individual_capacity", "assigned_points", "total_issues_count", "completed_issues_count", "completion_rate")
@@ -23,12 +23,12 @@ def sprint_contexts(fig: Figures, v: Vocabulary = DEFAULT_VOCABULARY) -> DataFra
     """One row per sprint that has member rows: dates, week, team figures, delivery, verdict and members."""
     order = _nulls_last("assignee") + _nulls_last("email") + _nulls_last("manager")
     cards = _cards(fig.members, "sprint_name", order, F.struct("assignee", "email", "manager", *SCORES))
-    delivery = delivery_figures(fig.base, v).select("sprint_name", "completed_points", "completion_ratio", "added_points")
     verdict, _, _ = verdict_columns("assigned_points", "team_capacity", v)
-    return fig.teams.drop("completed_points").join(delivery, "sprint_name").join(cards, "sprint_name").select(
+    return fig.teams.join(cards, "sprint_name").select(
         "sprint_name", long_date("sprint_start_date").alias("start_text"), long_date("sprint_end_date").alias("end_text"),
         R.sprint_week("sprint_start_date", fig.as_of).alias("sprint_week"), "team_capacity", "assigned_points",
-        "completed_points", "completion_ratio", "added_points", "team_members_count", "total_issues_count",
+        "completed_points", R.point_completion_rate("completed_points", "assigned_points").alias("completion_ratio"),
+        "added_points", "team_members_count", "total_issues_count",
         "completed_issues_count", "scope_creep", *R.MIX_COLUMNS, *TEAM, verdict.alias("capacity_insight"), "members")
 
 
@@ -36,10 +36,8 @@ def manager_contexts(fig: Figures, v: Vocabulary = DEFAULT_VOCABULARY) -> DataFr
     """One row per manager that has member rows: team figures, delivered points, verdict and a card per scorecard."""
     order = _nulls_last("sprint_name") + _nulls_last("assignee") + _nulls_last("email")
     cards = _cards(fig.members.where("manager is not null"), "manager", order, F.struct("sprint_name", "assignee", "email", *SCORES))
-    done = fig.strict.groupBy("manager").agg(
-        F.coalesce(F.sum(F.when(R.is_done(v), F.col("story_points"))), F.lit(0.0)).alias("completed_points"))
     verdict, _, _ = verdict_columns("assigned_points", "team_capacity", v)
-    return fig.managers.join(done, "manager").join(cards, "manager").select(
+    return fig.managers.join(cards, "manager").select(
         "manager", first_name("manager").alias("first_name"), "team_capacity", "assigned_points", "completed_points",
         R.point_completion_rate("completed_points", "assigned_points").alias("completion_ratio"), "team_members_count",
         "total_issues_count", "completed_issues_count", *R.MIX_COLUMNS, *TEAM, verdict.alias("capacity_insight"), "members")

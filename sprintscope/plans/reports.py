@@ -179,18 +179,25 @@ def _member_card_from_scorecard() -> Column:
     ).cast(CARD_TYPE)
 
 
+def _delivery(week: Column) -> list[Column]:
+    """Week of the sprint (null across sprints), and points completed, in percent of those committed, and added late."""
+    return [week.cast("int").alias("sprint_week"), F.col("completed_points"),
+            R.point_completion_rate("completed_points", "assigned_points").alias("completed_percent"), F.col("added_points")]
+
+
 def sprint_report_context(fig: Figures) -> DataFrame:
     """One row per reportable sprint: figures, formatted dates and member cards
     (ordered by assignee, email, manager; nulls last)."""
     order = _nulls_last("assignee") + _nulls_last("email") + _nulls_last("manager")
     cards = _cards(fig.members, "sprint_name", order, _member_card_from_scorecard())
     verdict, amount, pct = verdict_columns("assigned_points", "team_capacity")
+    delivery = _delivery(R.sprint_week("sprint_start_date", fig.as_of))
     return fig.teams.join(cards, "sprint_name", "inner").select(
         F.lit("sprint").alias("report_kind"), F.col("sprint_name").alias("report_key"),
         F.col("sprint_name").alias("title"), F.lit(None).cast("string").alias("manager"), "sprint_name",
         long_date("sprint_start_date").alias("start_text"), long_date("sprint_end_date").alias("end_text"),
         F.lit("Team").alias("first_name"), "team_capacity", "assigned_points", "team_members_count",
-        "total_issues_count", "completed_issues_count", "scope_creep", *R.MIX_COLUMNS,
+        "total_issues_count", "completed_issues_count", "scope_creep", *delivery, *R.MIX_COLUMNS,
         F.col("team_completion_rate").alias("completion_rate"), "team_capacity_utilization",
         "team_allocation_status", "unused_capacity", verdict.alias("capacity_insight"),
         amount.alias("verdict_points"), pct.alias("utilization_pct"), "members",
@@ -203,12 +210,13 @@ def manager_report_context(fig: Figures) -> DataFrame:
     order = _nulls_last("sprint_name") + _nulls_last("assignee") + _nulls_last("email")
     cards = _cards(fig.members.filter(F.col("manager").isNotNull()), "manager", order, _member_card_from_scorecard())
     verdict, amount, pct = verdict_columns("assigned_points", "team_capacity")
+    delivery = _delivery(F.lit(None))
     return fig.managers.join(cards, "manager", "inner").select(
         F.lit("manager").alias("report_kind"), F.col("manager").alias("report_key"),
         F.col("manager").alias("title"), "manager", F.lit(None).cast("string").alias("sprint_name"),
         F.lit("").alias("start_text"), F.lit("").alias("end_text"), first_name("manager").alias("first_name"),
         "team_capacity", "assigned_points", "team_members_count", "total_issues_count",
-        "completed_issues_count", F.lit(0).cast("bigint").alias("scope_creep"), *R.MIX_COLUMNS,
+        "completed_issues_count", F.lit(0).cast("bigint").alias("scope_creep"), *delivery, *R.MIX_COLUMNS,
         F.col("team_completion_rate").alias("completion_rate"), "team_capacity_utilization",
         "team_allocation_status", "unused_capacity", verdict.alias("capacity_insight"),
         amount.alias("verdict_points"), pct.alias("utilization_pct"), "members",
@@ -255,6 +263,7 @@ def manager_sprint_report_rows(fig: Figures) -> DataFrame:
             m["completion_rate"].alias("completion_rate"),
         ),
     ).cast(f"array<{CARD_TYPE}>")
+    delivery = _delivery(R.sprint_week("sprint_start_date", fig.as_of))
     return fig.manager_sprints.join(lists, "manager_name", "inner").select(
         F.lit("manager_sprint").alias("report_kind"),
         F.concat(F.col("manager_name"), F.lit(" | "), F.col("sprint_name")).alias("report_key"),
@@ -263,7 +272,7 @@ def manager_sprint_report_rows(fig: Figures) -> DataFrame:
         long_date("sprint_start_date").alias("start_text"), long_date("sprint_end_date").alias("end_text"),
         first_name("manager_name").alias("first_name"), "team_capacity", "assigned_points",
         "team_members_count", "total_issues_count", "completed_issues_count",
-        F.lit(0).cast("bigint").alias("scope_creep"), *R.MIX_COLUMNS,
+        F.lit(0).cast("bigint").alias("scope_creep"), *delivery, *R.MIX_COLUMNS,
         F.col("team_efficiency").alias("completion_rate"), "team_capacity_utilization",
         "team_allocation_status", "unused_capacity", verdict.alias("capacity_insight"),
         amount.alias("verdict_points"), pct.alias("utilization_pct"), cards.alias("members"),
@@ -359,8 +368,12 @@ def prompt_sql(rate_basis: str = "issues", report_date: str = "") -> str:
         line("Sprint name", "coalesce(sprint_name, '')"),
         line("Sprint start date", "coalesce(start_text, '')"),
         line("Report date", Q.lit(report_date)),
+        line("Sprint week", "coalesce(cast(sprint_week AS string), '')"),
         line("Team capacity (points)", Q.num("team_capacity")),
         line("Assigned points", Q.num("assigned_points")),
+        line("Completed points", Q.num("completed_points")),
+        line("Completed points per committed point (%)", Q.num("completed_percent")),
+        line("Points added after day 5", Q.num("added_points")),
         line("Team members", Q.num("team_members_count")),
         line("Issues", Q.num("total_issues_count")),
         line("Completed issues", Q.num("completed_issues_count")),

@@ -74,6 +74,7 @@ def member_level(base: DataFrame, keys, v: Vocabulary = DEFAULT_VOCABULARY) -> D
         F.sum(F.when(R.is_done(v), sp)).alias("done_points"),
         F.sum(F.when(R.is_done(v), sp).otherwise(F.lit(0.0))).alias("done_points_or_zero"),
         R.scope_creep(v),
+        F.sum(F.when(R.is_scope_creep(v), sp)).alias("added_points"),
         *R.mix(v),
     )
 
@@ -89,6 +90,7 @@ def _roll_up(level: DataFrame, keys, extra=()) -> DataFrame:
         F.sum("completed_issues_count").alias("completed_issues_count"),
         F.coalesce(F.sum("done_points"), F.lit(0.0)).alias("completed_points"),
         F.sum("scope_creep").alias("scope_creep"),
+        F.coalesce(F.sum("added_points"), F.lit(0.0)).alias("added_points"),
         *[F.sum(c).alias(c) for c in R.MIX_COLUMNS],
         *extra,
     )
@@ -147,8 +149,11 @@ def manager_figures(base: DataFrame, plan: DataFrame, sprints: DataFrame,
     One row per member and issue is enough to count both exactly: members
     from the rows summed per member, issues from the distinct keys.
     """
-    sums = ("assigned_points", "completed_issues_count", *R.MIX_COLUMNS)
-    work = base.groupBy("manager", "assignee", "issue_key").agg(R.assigned_points(), R.completed_issues(v), *R.mix(v))
+    sums = ("assigned_points", "completed_points", "added_points", "completed_issues_count", *R.MIX_COLUMNS)
+    points = F.coalesce("story_points", F.lit(0.0))
+    work = base.groupBy("manager", "assignee", "issue_key").agg(
+        R.assigned_points(), F.sum(F.when(R.is_done(v), points).otherwise(0.0)).alias("completed_points"),
+        F.sum(F.when(R.is_scope_creep(v), points).otherwise(0.0)).alias("added_points"), R.completed_issues(v), *R.mix(v))
     members = work.groupBy("manager", "assignee").agg(*[F.sum(c).alias(c) for c in sums])
     teams = members.groupBy("manager").agg(F.count("assignee").alias("team_members_count"), *[F.sum(c).alias(c) for c in sums])
     issues = work.select("manager", "issue_key").distinct().groupBy("manager").agg(F.count("issue_key").alias("total_issues_count"))
