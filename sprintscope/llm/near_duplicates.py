@@ -10,9 +10,11 @@ truncated minimum that can be merged by taking the larger register.
    band group the maximum-likelihood estimate of the joint similarity from
    all registers joins nodes into families; a family is a superset of what
    the exact check can link.
-3. Inside each family similarities are computed on the full sets and linked
-   nodes become components.  A large family is cut into blocks and each pair
-   of blocks is checked on its own, so no task holds a whole family.
+3. Inside each family similarities are computed on the full sets, made again
+   from the texts of these few nodes, and linked nodes become components.  A
+   large family is cut into blocks in two ways, which connects most of it.
+   What is not yet in its largest component is then compared with every
+   block, so no task holds a whole family and no pair is left out.
 
 A pair at a similarity of exactly 0.85 shares no band with a probability of
 about 1 in 100,000 (1 in 2,000 at 0.8).
@@ -29,6 +31,8 @@ from pyspark.sql import functions as F
 
 from sprintscope.llm.graph import connected_components
 from sprintscope.llm.hashing import batches, combine, mix, words
+from sprintscope.llm.tables import discard, prepare_for_texts, saved
+from sprintscope.operators.sizing import broadcast_if_small
 from sprintscope.session import work_dir
 
 BANDS, WIDTH = 24, 6
@@ -40,6 +44,8 @@ RATE, TOP = 20.0, 65535
 SLACK = 0.15
 GROUP_ROWS = 4096
 BLOCK_NODES = 512
+#: Texts looked up by a broadcast list of their keys, about 50 bytes each; more are joined.
+LISTED_TEXTS = 2_000_000
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 _OFFSETS = mix(np.arange(1001, REGISTERS + 1001, dtype=np.uint64))
 
@@ -96,9 +102,9 @@ def _sketches(text: str, size: int):
             bands = [None if r is None else combine(*r.reshape(BANDS, WIDTH).astype(np.uint64).T, np.arange(BANDS, dtype=np.uint64)).view(np.int64) for r in registers]
             yield pd.DataFrame({
                 "row_id": frame["row_id"],
+                "text_key": frame["text_key"],
                 "n_shingles": [len(s) for s in sets],
                 "node": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                "shingles": [s.view(np.uint8).reshape(-1, 8)[:, :6].tobytes() if len(s) else None for s in sets],
                 "registers": [None if r is None else r.tobytes() for r in registers],
                 "bands": bands,
             })
@@ -106,6 +112,16 @@ def _sketches(text: str, size: int):
     return run
 
 
+def _packed_sets(size: int):
+    """The shingle set of each text at six bytes a shingle, once for rows that repeat a node."""
+    def run(frames):
+        for frame in batches((f.drop_duplicates("node") for f in frames), "text"):
+            sets = shingle_sets(frame["text"].tolist(), size)
+            yield frame[["node", "family"]].assign(shingles=[s.view(np.uint8).reshape(-1, 8)[:, :6].tobytes() for s in sets])
+
+    return run
+
+
 def _families(similarity: float):
     """Within each band group, join nodes whose estimated similarity is near or above the wanted one."""
 
@@ -138,10 +154,10 @@ def _families(similarity: float):
 
 
 def _exact_links(numerator: int, denominator: int):
-    """Within each block pair of a family, link nodes by exact similarity; a spanning forest is returned."""
+    """Within each group of a family's nodes, link them by exact similarity; a spanning forest is returned."""
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["family", "one", "two"], kind="stable")
+        frame = frame.drop_duplicates(["node", "family", "one", "two"]).sort_values(["family", "one", "two"], kind="stable")
         keys = frame[["family", "one", "two"]].apply(tuple, axis=1).to_numpy()
         starts = [k for k in range(len(keys)) if not k or keys[k] != keys[k - 1]]
         nodes, out = frame["node"].to_numpy(), []
@@ -189,37 +205,55 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id all carry the same flag; other columns are ignored.
     """
     spark = docs.sparkSession
+    prepare_for_texts(spark)
     folder = work_dir(spark, "near-duplicates")
-    docs.select(F.col(id_col).alias("row_id"), F.col(text_col).alias("text")).mapInPandas(
+    texts = docs.select(F.col(id_col).alias("row_id"), F.col(text_col).alias("text"), F.unhex(F.md5(F.col(text_col).cast("binary"))).alias("text_key"))
+    rows = saved(texts.mapInPandas(
         _sketches("text", words_per_shingle),
-        f"row_id {dict(docs.dtypes)[id_col]}, n_shingles long, node binary, shingles binary, registers binary, bands array<long>",
-    ).write.parquet(folder)
-    rows = spark.read.parquet(folder)
-    banded = rows.where("node is not null").select("node", F.explode("bands").alias("band")).distinct()
-    crowded = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    members = banded.join(crowded, "band").withColumn("parts", F.ceil(F.col("members") / GROUP_ROWS))
+        f"row_id {dict(docs.dtypes)[id_col]}, text_key binary, n_shingles long, node binary, registers binary, bands array<long>"), f"{folder}/rows")
+    banded = rows.where("node is not null").select("node", F.explode("bands").alias("band"))
+    # Only bands of two nodes or more matter; copies of a node don't count.
+    mark = F.xxhash64("node")
+    crowded = saved(banded.groupBy("band").agg(F.min(mark).alias("least"), F.max(mark).alias("most")).where("least < most").select("band"), f"{folder}/bands")
+    members = saved(banded.join(crowded, "band").distinct(), f"{folder}/members")
+    counts = members.groupBy("band").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
     sketches = rows.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.first("registers").alias("registers"), F.first("n_shingles").alias("n_shingles"))
-    members = members.join(sketches, "node").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+    sketched = members.join(counts, "band").join(sketches, "node").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) * 4
-    links = members.groupBy(F.pmod(F.xxhash64("band", "part"), F.lit(tasks))).applyInPandas(_families(percent / 100), "a binary, b binary")
-    families = connected_components(links).withColumnRenamed("component", "family")
-    counts = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("blocks"))
-    sets = rows.join(families, "node").groupBy("node", "family").agg(F.first("shingles").alias("shingles"))
-    blocks = (
-        sets.join(counts, "family")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("node", "family", "shingles", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "blocks")
-        .where("one < two or blocks = 1")
-    )
-    exact = blocks.groupBy(F.pmod(F.xxhash64("family", "one", "two"), F.lit(tasks))).applyInPandas(_exact_links(percent, 100), "a binary, b binary")
+    links = saved(sketched.groupBy(F.pmod(F.xxhash64("band", "part"), F.lit(tasks))).applyInPandas(_families(percent / 100), "a binary, b binary"), f"{folder}/links")
+    families = saved(connected_components(links).withColumnRenamed("component", "family"), f"{folder}/families")
+    discard(spark, *(f"{folder}/{name}" for name in ("bands", "members", "links")))
+
+    wanted = rows.join(families, "node").groupBy("node", "family").agg(F.min("text_key").alias("text_key"))
+    found = texts.select("text_key", "text").join(broadcast_if_small(saved(wanted, f"{folder}/wanted"), LISTED_TEXTS), "text_key")
+    sets = saved(found.select("node", "family", "text").mapInPandas(_packed_sets(words_per_shingle), "node binary, family binary, shingles binary")
+                 .groupBy("node", "family").agg(F.first("shingles").alias("shingles")), f"{folder}/sets")
+    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("blocks"))
+    blocks = sets.join(sizes, "family").withColumn("one", F.pmod(F.xxhash64("node"), F.col("blocks")))
+
+    def linked(groups: DataFrame, name: str) -> DataFrame:
+        dealt = groups.select("node", "family", "shingles", "one", "two").groupBy(F.pmod(F.xxhash64("family", "one", "two"), F.lit(tasks)))
+        return saved(dealt.applyInPandas(_exact_links(percent, 100), "a binary, b binary"), f"{folder}/{name}")
+
+    again = blocks.where("blocks > 1").withColumn("one", F.pmod(F.xxhash64(F.lit(1), "node"), F.col("blocks")))
+    exact = linked(blocks.withColumn("two", F.lit(-1).cast("long")).unionByName(again.withColumn("two", F.lit(-2).cast("long"))), "exact")
     components = connected_components(exact)
+    large = blocks.where("blocks > 1").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    if not large.isEmpty():
+        parts = saved(large.groupBy("family", "component").agg(F.count("*").alias("n")), f"{folder}/parts")
+        main = parts.groupBy("family").agg(F.max(F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("others"))
+        main = main.where("others > 0").select("family", F.col("main.component").alias("main"), F.ceil(F.col("others") / BLOCK_NODES).alias("groups"))
+        large = large.join(main, "family")
+        others = large.where("component <> main").withColumn("two", F.pmod(F.xxhash64(F.lit(2), "node"), F.col("groups")))
+        pairs = large.withColumn("two", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1))).unionByName(
+            others.withColumn("one", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+        components = connected_components(exact.unionByName(linked(pairs, "rest")))
     named = rows.select("row_id", "n_shingles", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.where("component is not null").groupBy("component").agg(F.min("row_id").alias("least"))
-    found = named.join(least, "component", "left").select(
+    grouped = named.join(least, "component", "left").select(
         F.col("row_id").alias(id_col), "n_shingles", F.when(F.col("component").isNull(), F.col("row_id")).otherwise(F.col("least")).alias("component_id"))
-    return found.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.col("component_id").isNull()))
+    return grouped.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.col("component_id").isNull()))
 
 
 def near_duplicate_groups(spark, folder: str) -> DataFrame:

@@ -7,6 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+#: For texts of any length: pieces sized in bytes, not rows, for Python tasks and for Parquet writers.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "parquet.block.size": str(16 << 20)}
+
+
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Let tasks of this session hold few texts at once; lasts for later queries of the session."""
+    for name, value in TEXT_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
 def saved(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` to ``path`` and read it again.
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sprintscope.llm import near_duplicates as near_duplicates_module
 from sprintscope.llm.decontamination import contaminated
 from sprintscope.llm.language_model import score_texts
 from sprintscope.llm.licences import find_licences, usual_templates
@@ -64,7 +65,9 @@ def tokens(text):
     return (text or "").encode().lower().split()
 
 
-def test_near_duplicates_match_all_pairs(docs, empty):
+@pytest.mark.parametrize("block", [near_duplicates_module.BLOCK_NODES, 3])
+def test_near_duplicates_match_all_pairs(docs, empty, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_NODES", block)
     sets = {}
     for k, text in enumerate(TEXTS):
         w = tokens(text)
