@@ -15,6 +15,7 @@ from sprintscope.llm.decontamination import contaminated
 from sprintscope.llm.mixing import mix_sources
 from sprintscope.llm.near_duplicates import near_duplicates
 from sprintscope.llm.repeats import remove_repeats
+from sprintscope.llm.tables import prepare_for_texts
 from sprintscope.llm.toxicity import learn_toxicity
 from sprintscope.session import materialize, work_dir
 
@@ -24,27 +25,35 @@ PASSAGE_BYTES = 250
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a toxicity below 0.3, judged by what the labels call toxic."""
+    """Documents with a toxicity below 0.3, judged by what the labels call toxic; a null text counts as empty."""
+    prepare_for_texts(spark)
     score = learn_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(score("text") < TOXIC)
 
 
-def with_key(docs: DataFrame) -> DataFrame:
-    """Add a column key that is never null and that only rows of equal id, source and text share."""
-    return docs.withColumn("key", F.md5(F.to_json(F.struct("doc_id", "source", "text")).cast("binary")))
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or the first of name_1, name_2 and so on that is no column of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    return next(n for n in (name, *(f"{name}_{k}" for k in range(1, len(taken) + 2))) if n not in taken)
+
+
+def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a column that is never null and that only rows of equal id, source and text share; also returns its name."""
+    key = free_name(docs, "key")
+    return docs.withColumn(key, F.md5(F.to_json(F.struct("doc_id", "source", "text")).cast("binary"))), key
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group linked by sharing 80% of their five-word shingles: that of the smallest id, null ids last.
 
-    Documents without words are no copies of each other and stay.
+    Documents without words, null texts included, are no copies of each other and stay.
     """
-    rows = with_key(docs)
-    groups = near_duplicates(rows, id_col="key").groupBy("key").agg(F.first("component_id").alias("group"), F.max("n_shingles").alias("n"), F.count("*").alias("times"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "n", "times")).alias("first")
-    kept = materialize(rows.select("key", "doc_id").join(groups, "key").groupBy("group").agg(first).select("first.key", (F.expr("first.n > 0 and first.times > 1")).alias("repeated")))
-    single = rows.join(kept.where("not repeated"), "key", "left_semi")
-    repeated = rows.join(kept.where("repeated"), "key", "left_semi").dropDuplicates(["key"])
+    rows, key = with_key(docs)
+    groups = near_duplicates(rows, id_col=key).groupBy(F.col(key).alias("k")).agg(F.first("component_id").alias("group"), F.max("n_shingles").alias("n"), F.count("*").alias("times"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "k", "n", "times")).alias("first")
+    kept = materialize(rows.select(F.col(key).alias("k"), "doc_id").join(groups, "k").groupBy("group").agg(first).select(F.col("first.k").alias(key), (F.expr("first.n > 0 and first.times > 1")).alias("repeated")))
+    single = rows.join(kept.where("not repeated"), key, "left_semi")
+    repeated = rows.join(kept.where("repeated"), key, "left_semi").dropDuplicates([key])
     return single.unionByName(repeated).select(*docs.columns)
 
 
@@ -54,17 +63,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
-    rows = with_key(docs)
-    found = contaminated(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="key")
-    return rows.join(found.select("key").distinct(), "key", "left_anti").select(*docs.columns)
+    """Documents that hold no item of the benchmark; null and empty texts hold none."""
+    rows, key = with_key(docs)
+    found = contaminated(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col=key)
+    return rows.join(found.select(key).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix takes it, numbered by the column copy."""
-    rows = with_key(docs)
-    taken = mix_sources(rows, id_col="key").where("copies > 0").groupBy("key").agg(F.max("copies").alias("times"))
-    return rows.join(taken, "key").select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
+    """Each document as often as the mix takes it, numbered by the column copy (copy_1 and so on where that is taken).
+
+    Documents without words, null texts included, are never taken.
+    """
+    rows, key = with_key(docs)
+    taken = mix_sources(rows, id_col=key).where("copies > 0").groupBy(F.col(key).alias("taken_key")).agg(F.max("copies").alias("taken_times"))
+    number = F.explode(F.sequence(F.lit(1), F.col("t.taken_times"))).alias(free_name(docs, "copy"))
+    return rows.alias("d").join(taken.alias("t"), F.col(f"d.{key}") == F.col("t.taken_key")).select(*[F.col(f"d.`{c}`") for c in docs.columns], number)
 
 
 STAGES = [
