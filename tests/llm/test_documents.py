@@ -200,12 +200,13 @@ def test_classifiers_on_held_out_documents(spark, empty):
 
 def test_pipeline_stages_keep_the_columns_of_documents(spark, docs, tmp_path):
     folder = str(tmp_path)
-    rows = docs.select("doc_id", "text", "lang", "source", "n_chars")
+    rows = docs.select("doc_id", "text", "lang", "source", "n_chars", F.lit("own").alias("key"), F.lit(7).alias("copy"))
     rows.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(k, int(k == 9)) for k in range(8, 20)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     mixed = corpus_pipeline.run(spark, folder)
     assert set(rows.columns) < set(mixed.columns)
+    assert {(r["key"], r["copy"]) for r in mixed.collect()} == {("own", 7)} and mixed.agg(F.min("copy_1")).first()[0] == 1
     last = len(TEXTS) - 1
     assert not {r.doc_id for r in mixed.collect()} & {last - 1, last}
     for _, stage in corpus_pipeline.STAGES[:-1]:
