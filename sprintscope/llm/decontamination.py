@@ -12,6 +12,9 @@ Items and documents are compared as sequences of five-word shingles:
 3. Exact similarity confirms each candidate: shared shingles over all
    shingles of both, each counted as often as it occurs.
 
+An item of fewer than five words is one shingle as a whole, found where a
+document has the same words in a row.
+
 All steps are column expressions and joins.
 """
 
@@ -23,25 +26,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintscope.llm.wording import shingle_hashes, word_list
-from sprintscope.operators.sizing import row_count_at_most
+from sprintscope.operators.sizing import broadcast_if_small, row_count_at_most
 
 SHINGLE = 5
 BLOCKS, BLOCK_BITS = 10, 6
 RADIUS = 2 * BLOCKS - 1
 #: Benchmarks of at most this many items are sent to every task; larger ones are joined by shuffling.
 BROADCAST_ITEMS = 20_000
-# Four counters of 15 bits side by side in one integer.
-_LANES = sum(1 << (15 * k) for k in range(4))
+# Two counters of 30 bits side by side in one integer, more than an array can fill.
+_LANES = 1 + (1 << 30)
+_HALF = (1 << 29) - 1
 
 
 def simhash(shingles: Column) -> Column:
-    """60-bit SimHash of up to 16,383 shingle hashes."""
+    """60-bit SimHash of shingle hashes."""
+    lanes = F.lit(_LANES).cast("long")
+
     def bits(shift: int) -> Column:
-        counts = F.aggregate(shingles, F.lit(0).cast("long"), lambda total, h: total + F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(_LANES)))
-        over_half = counts + F.lit(_LANES) * (F.lit(16383) - F.floor(F.size(shingles) / 2))
-        return F.shiftleft(F.shiftrightunsigned(over_half, 14).bitwiseAND(F.lit(_LANES)), shift)
+        counts = F.aggregate(shingles, F.lit(0).cast("long"), lambda total, h: total + F.shiftrightunsigned(h, shift).bitwiseAND(lanes))
+        over_half = counts + lanes * (F.lit(_HALF) - F.floor(F.size(shingles) / 2))
+        return F.shiftleft(F.shiftrightunsigned(over_half, 29).bitwiseAND(lanes), shift)
 
-    return reduce(Column.bitwiseOR, map(bits, range(15)))
+    return reduce(Column.bitwiseOR, map(bits, range(30)))
 
 
 def weighted_similarity(one: Column, two: Column) -> Column:
@@ -56,8 +62,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
 
     Returns one row per input row and item found: ``id_col``, ``item_col``,
     first_word (where the most similar window starts, from 0; the first of
-    equals) and similarity.  Items of fewer than five words, or null, are not
-    searched for, as such phrases occur by chance.
+    equals) and similarity.  Items of fewer than five words are found only
+    word for word; expect chance finds of very short ones.  Items without
+    words, null ones included, are in no document, and a null document holds
+    none.  Repeated rows are reported as often as they occur; other columns
+    are ignored.
     """
     items = benchmark.select(F.col(item_col).alias("item"), shingle_hashes(word_list(F.col(item_text_col)), SHINGLE).alias("wanted")).where("size(wanted) > 0").distinct()
     sent = F.broadcast if row_count_at_most(items, BROADCAST_ITEMS) else (lambda frame: frame)
@@ -94,8 +103,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
         .withColumn("similarity", weighted_similarity(F.col("own"), F.col("wanted"))).where(F.col("similarity") >= similarity)
         .groupBy("k1", "k2", "item").agg(F.max(F.struct("similarity", (-F.col("first")).alias("before"))).alias("best"))
     )
-    return texts.select("row", "k1", "k2").join(pairs, ["k1", "k2"]).select(
-        F.col("row").alias(id_col), F.col("item").alias(item_col), (-F.col("best.before")).alias("first_word"), "best.similarity")
+    longer = pairs.select("k1", "k2", "item", (-F.col("best.before")).alias("first_word"), "best.similarity")
+    return texts.select("row", "k1", "k2").join(longer.unionByName(short_items(texts, benchmark, item_col, item_text_col)), ["k1", "k2"]).select(
+        F.col("row").alias(id_col), F.col("item").alias(item_col), "first_word", "similarity")
+
+
+def short_items(texts: DataFrame, benchmark: DataFrame, item_col: str, item_text_col: str) -> DataFrame:
+    """Items of one to four words in texts (k1, k2, text) that have the same words in a row."""
+    items = benchmark.select(F.col(item_col).alias("item"), word_list(F.col(item_text_col)).alias("own")).where(F.size("own").between(1, SHINGLE - 1))
+    items = items.select("item", F.size("own").alias("length"), F.xxhash64("own").alias("phrase")).distinct()
+    lengths = [r.length for r in items.select("length").distinct().collect()]  # four at most
+    if not lengths:
+        return texts.where("false").select("k1", "k2", F.lit(None).cast(items.schema["item"].dataType).alias("item"), F.lit(0).alias("first_word"), F.lit(1.0).alias("similarity"))
+
+    def phrases(length: int) -> Column:
+        return F.transform(shingle_hashes(F.col("words"), length), lambda phrase, at: F.struct(F.lit(length).alias("length"), phrase.alias("phrase"), at.alias("at")))
+
+    return (
+        texts.select("k1", "k2", word_list(F.col("text")).alias("words")).select("k1", "k2", F.explode(F.flatten(F.array(*map(phrases, lengths)))).alias("p")).select("k1", "k2", "p.*")
+        .join(broadcast_if_small(items, BROADCAST_ITEMS), ["length", "phrase"])
+        .groupBy("k1", "k2", "item").agg(F.min("at").alias("first_word")).withColumn("similarity", F.lit(1.0))
+    )
 
 
 def benchmark_matches(spark, folder: str) -> DataFrame:

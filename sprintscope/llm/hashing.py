@@ -56,15 +56,20 @@ def to_bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums whose differences are the unscaled hashes of ranges of ``values``."""
+    out = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(BASE, len(values))[: len(values)], out=out[1:])
+    return out
+
+
 def prefix_sums(buffer: np.ndarray) -> np.ndarray:
     """Sums whose differences are the unscaled hashes of byte ranges."""
-    out = np.zeros(len(buffer) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[buffer] * powers(BASE, len(buffer))[: len(buffer)], out=out[1:])
-    return out
+    return running_sums(_BYTE_VALUES[buffer])
 
 
 def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hashes of the byte ranges [start, end)."""
+    """Hashes of the ranges [start, end) of bytes or other values."""
     return mix((sums[end] - sums[start]) * powers(BASE_INVERSE, len(sums))[start] + (end - start).astype(np.uint64))
 
 

@@ -46,6 +46,16 @@ def _unpack(data: bytes) -> np.ndarray:
     return wide.view(np.uint64).ravel()
 
 
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """A byte with the width of each count, then the counts: four bytes each, or eight where one needs them."""
+    width = 4 if counts.max(initial=0) < 1 << 32 else 8
+    return bytes([width]) + counts.astype(f"u{width}").tobytes()
+
+
+def _unpack_counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{data[0]}", offset=1)
+
+
 def _bigrams(tokens: np.ndarray) -> np.ndarray:
     """48-bit keys of each token with the one before; a text's first token follows an end."""
     return combine(np.append(END, tokens[:-1])[: len(tokens)], tokens) >> np.uint64(16)
@@ -108,8 +118,8 @@ def _totals(frame: pd.DataFrame) -> pd.DataFrame:
     kept = total - np.bincount(place, counts * np.repeat(frame["deleted"].to_numpy(), [len(k) for k in keys]), len(unique)).astype(np.int64)
     cuts = np.cumsum([len(k) for k in keys])[:-1]
     out = frame[["block", "pair", "range", "deleted"]].assign(
-        total=[x.astype(np.uint32).tobytes() for x in np.split(total[place], cuts)],
-        kept=[x.astype(np.uint32).tobytes() if d else None for x, d in zip(np.split(kept[place], cuts), frame["deleted"], strict=True)])
+        total=[_pack_counts(x) for x in np.split(total[place], cuts)],
+        kept=[_pack_counts(x) if d else None for x, d in zip(np.split(kept[place], cuts), frame["deleted"], strict=True)])
     if not pair:
         own = {"tokens": total.sum(), "types": (total > 0).sum(), "kept_tokens": kept.sum(), "kept_types": (kept > 0).sum()}
         out = pd.concat([out.assign(**dict.fromkeys(own, 0)), pd.DataFrame([{"block": -1, "pair": False, "range": frame["range"].iloc[0], "deleted": False, **own}])])
@@ -121,7 +131,7 @@ def _looked_up(row, answers: pd.DataFrame, column: str) -> tuple[np.ndarray, ...
     places = np.frombuffer(row.places, np.int32)
     vocabulary = np.frombuffer(row.vocabulary, np.uint64)
     answers = answers.sort_values("range")
-    single, pair = (np.concatenate([np.frombuffer(c, np.uint32) for c in answers.loc[answers["pair"] == p, column]]).astype(np.float64) for p in (False, True))
+    single, pair = (np.concatenate([_unpack_counts(c) for c in answers.loc[answers["pair"] == p, column]]).astype(np.float64) for p in (False, True))
     token = single[places]
     end = single[np.searchsorted(vocabulary, END)]
     return token, np.append(end, token[:-1]), pair[distinct(_bigrams(vocabulary[places]))[1]]

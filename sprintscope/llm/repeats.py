@@ -14,6 +14,9 @@ three narrowing steps, each a shuffle of fixed-size keys:
    passages, or edits inside copies) are compared one by one, once for each
    distinct context.
 
+Passages can also be measured in words: then words take the place of bytes
+in all of this, and their case and spacing don't matter.
+
 Copies of one text are handled once.  Equality is that of 64-bit hashes of
 the byte ranges, combined with the anchor's for contexts.
 """
@@ -21,6 +24,7 @@ the byte ranges, combined with the anchor's for contexts.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -28,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintscope.llm.hashing import batches, combine, prefix_sums, range_hashes, to_bytes
+from sprintscope.llm.hashing import batches, combine, prefix_sums, range_hashes, running_sums, to_bytes, tokenize
 from sprintscope.llm.tables import discard, saved
 from sprintscope.session import work_dir
 
@@ -52,27 +56,40 @@ def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(to_right[: len(values) - width + 1], to_left[width - 1 : len(values)])
 
 
-def anchors(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
-    """Anchor hash, context hash, first window start and number of windows, for each anchor of a text."""
-    size = max(1, min_bytes // 2, min_bytes - ANCHOR_SPACING)
-    sums = prefix_sums(data)
-    at = np.arange(len(data) - size + 1)
+def _byte_sums(text: str) -> np.ndarray:
+    return prefix_sums(np.frombuffer(to_bytes(text), np.uint8))
+
+
+def _word_sums(text: str) -> np.ndarray:
+    return running_sums(tokenize([text])[3])
+
+
+def anchors(sums: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """Anchor hash, context hash, first window start and number of windows, for each anchor of a text.
+
+    ``sums`` are the running sums of the text's bytes or words, ``least`` is the length of a window.
+    """
+    length = len(sums) - 1
+    if length < least:
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
+    size = max(1, least // 2, least - ANCHOR_SPACING)
+    at = np.arange(length - size + 1)
     hashes = range_hashes(sums, at, at + size)
-    bits = np.uint64(max(1, len(data).bit_length()))
+    bits = np.uint64(max(1, length.bit_length()))
     place = (np.uint64(1) << bits) - np.uint64(1)
-    chosen = (_least_in_windows((hashes & ~place) | at.astype(np.uint64), min_bytes - size + 1) & place).astype(np.int64)
+    chosen = (_least_in_windows((hashes & ~place) | at.astype(np.uint64), least - size + 1) & place).astype(np.int64)
     first = np.flatnonzero(np.diff(chosen, prepend=-1))
     count = np.diff(np.append(first, len(chosen)))
     anchor = chosen[first]
-    context = combine(range_hashes(sums, first, first + count - 1 + min_bytes), (anchor - first).astype(np.uint64))
+    context = combine(range_hashes(sums, first, first + count - 1 + least), (anchor - first).astype(np.uint64))
     return hashes[anchor].view(np.int64), context.view(np.int64), first, count
 
 
-def _find_anchors(min_bytes: int):
+def _find_anchors(sums: Callable[[str], np.ndarray], least: int):
     def run(frames):
         number = TaskContext.get().partitionId() << 40
         for frame in batches(frames, "text"):
-            found = [anchors(np.frombuffer(to_bytes(t), np.uint8), min_bytes) for t in frame["text"]]
+            found = [anchors(sums(t), least) for t in frame["text"]]
             rows = np.repeat(np.arange(len(frame)), [len(f[0]) for f in found])
             yield pd.DataFrame({
                 "row": number + rows, **{k: frame[k].to_numpy()[rows] for k in _KEY},
@@ -83,38 +100,43 @@ def _find_anchors(min_bytes: int):
     return run
 
 
-def _window_hashes(min_bytes: int):
+def _window_hashes(sums: Callable[[str], np.ndarray], least: int):
     def run(frames):
         for frame in batches(frames, "text", 1 << 20):
             parts = []
             for own, text, ranges in zip(frame["row"], frame["text"], frame["ranges"], strict=True):
                 starts = np.concatenate([np.arange(r["first"], r["first"] + r["count"]) for r in ranges])
-                hashes = range_hashes(prefix_sums(np.frombuffer(to_bytes(text), np.uint8)), starts, starts + min_bytes)
+                hashes = range_hashes(sums(text), starts, starts + least)
                 parts.append(pd.DataFrame({"row": own, "first": starts, "window": hashes.view(np.int64)}))
             yield pd.concat(parts)
 
     return run
 
 
-def repeated_spans(docs: DataFrame, text_col: str = "text", min_bytes: int = 400) -> DataFrame:
+def repeated_spans(docs: DataFrame, text_col: str = "text", min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
     """Byte spans of each distinct text that are covered by repeated strings of ``min_bytes`` bytes.
 
+    With ``min_words`` repeated runs of that many words count instead.
+
     Returns k1, k2 (the text's key), text and spans: an array of
     (first, end) byte offsets in order, end exclusive, neither touching nor
     overlapping.  Texts without repeated bytes do not appear; null texts
     count as empty.
     """
     folder = work_dir(docs.sparkSession, "repeats")
-    texts = docs.select(F.col(text_col).alias("text")).where(F.octet_length("text") >= min_bytes).select(*_text_key("text"), "text")
-    found = saved(texts.mapInPandas(_find_anchors(min_bytes), "row long, k1 long, k2 long, anchor long, context long, first int, count int"), f"{folder}/anchors")
+    sums, least = (_word_sums, min_words) if min_words else (_byte_sums, min_bytes)
+    shortest = 2 * min_words - 1 if min_words else min_bytes
+    texts = docs.select(F.col(text_col).alias("text")).where(F.octet_length("text") >= shortest).select(*_text_key("text"), "text")
+    found = saved(texts.mapInPandas(_find_anchors(sums, least), "row long, k1 long, k2 long, anchor long, context long, first int, count int"), f"{folder}/anchors")
     contexts = found.groupBy("anchor", "context").agg(F.count("*").alias("times"))
-    repeated = contexts.groupBy("anchor").agg(F.sum("times").alias("times"), F.count("*").alias("contexts")).where("times > 1")
-    hits = saved(found.drop(*_KEY).join(repeated.select("anchor", "contexts"), "anchor"), f"{folder}/hits")
+    # Saved first, so that adaptive execution can split the join of an anchor that very many documents share.
+    repeated = saved(contexts.groupBy("anchor").agg(F.sum("times").alias("times"), F.count("*").alias("contexts")).where("times > 1").select("anchor", "contexts"), f"{folder}/repeated")
+    hits = saved(found.drop(*_KEY).join(repeated, "anchor"), f"{folder}/hits")
     # Rows number the texts, as short numbers pack better than keys; copies of a text share its smallest.
-    named = found.select("row", *_KEY).distinct().join(hits.select("row").distinct(), "row")
-    texts_named = saved(named.groupBy(*_KEY).agg(F.min("row").alias("text_row"), F.collect_set("row").alias("rows")), f"{folder}/rows")
-    rows = texts_named.select("text_row", F.explode("rows").alias("row"))
-    affected = saved(texts.join(texts_named.select(*_KEY, "text_row"), _KEY).groupBy(*_KEY).agg(F.first("text_row").alias("row"), F.first("text").alias("text")), f"{folder}/texts")
+    named = saved(found.select("row", *_KEY).distinct().join(hits.select("row").distinct(), "row"), f"{folder}/named")
+    texts_named = saved(named.groupBy(*_KEY).agg(F.min("row").alias("text_row")), f"{folder}/firsts")
+    rows = saved(named.join(texts_named, _KEY).select("text_row", "row"), f"{folder}/rows")
+    affected = saved(texts.join(texts_named, _KEY).groupBy(*_KEY).agg(F.first("text_row").alias("row"), F.first("text").alias("text")), f"{folder}/texts")
     known = hits.groupBy("anchor", "context").agg(F.count("*").alias("times"), *(F.first(c).alias(c) for c in ("contexts", "row", "first", "count")))
     twice = known.where("times > 1").select("anchor", "context")
 
@@ -123,23 +145,31 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", min_bytes: int = 400
 
     whole = by_text(hits.join(twice, ["anchor", "context"], "left_semi"))
     compared = by_text(known.where("contexts > 1")).groupBy("row").agg(F.collect_set(F.struct("first", "count")).alias("ranges"))
-    windows = saved(affected.select("row", "text").join(compared, "row").mapInPandas(_window_hashes(min_bytes), "row long, first int, window long"), f"{folder}/windows")
+    windows = saved(affected.select("row", "text").join(compared, "row").mapInPandas(_window_hashes(sums, least), "row long, first int, window long"), f"{folder}/windows")
     again = windows.groupBy("window").count().where("count > 1").select("window")
     single = windows.join(again, "window", "left_semi").select("row", "first", F.lit(1).alias("count"))
-    starts = saved(whole.unionByName(single).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("first", (F.col("first") + F.col("count") - 1 + min_bytes).alias("end")))).alias("ranges")), f"{folder}/ranges")
-    discard(docs.sparkSession, *(f"{folder}/{name}" for name in ("anchors", "hits", "rows", "windows")))
-    return affected.join(starts, "row").select(*_KEY, "text", "ranges").mapInPandas(_merge_ranges, "k1 long, k2 long, text string, spans array<struct<first:int,end:int>>")
+    starts = saved(whole.unionByName(single).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("first", (F.col("first") + F.col("count") - 1 + least).alias("end")))).alias("ranges")), f"{folder}/ranges")
+    discard(docs.sparkSession, *(f"{folder}/{name}" for name in ("anchors", "repeated", "hits", "named", "firsts", "rows", "windows")))
+    return affected.join(starts, "row").select(*_KEY, "text", "ranges").mapInPandas(_merge_ranges(bool(min_words)), "k1 long, k2 long, text string, spans array<struct<first:int,end:int>>")
+
 
+def _merge_ranges(in_words: bool):
+    """Join ranges that touch or overlap; ranges of words become ranges of bytes."""
+    def run(frames):
+        for frame in frames:
+            spans = []
+            for text, ranges in zip(frame["text"], frame["ranges"], strict=True):
+                first, end = np.array([(r["first"], r["end"]) for r in ranges]).T
+                reach = np.maximum.accumulate(end)
+                new = np.flatnonzero(np.append(True, first[1:] > reach[:-1]))
+                first, end = first[new], reach[np.append(new[1:], len(first)) - 1]
+                if in_words:
+                    _, starts, ends, *_ = tokenize([text])
+                    first, end = starts[first], ends[end - 1]
+                spans.append([{"first": int(f), "end": int(e)} for f, e in zip(first, end, strict=True)])
+            yield frame[["k1", "k2", "text"]].assign(spans=spans)
 
-def _merge_ranges(frames):
-    for frame in frames:
-        spans = []
-        for ranges in frame["ranges"]:
-            first, end = np.array([(r["first"], r["end"]) for r in ranges]).T
-            reach = np.maximum.accumulate(end)
-            new = np.flatnonzero(np.append(True, first[1:] > reach[:-1]))
-            spans.append([{"first": int(f), "end": int(e)} for f, e in zip(first[new], reach[np.append(new[1:], len(first)) - 1], strict=True)])
-        yield frame[["k1", "k2", "text"]].assign(spans=spans)
+    return run
 
 
 def _cut(text: str, spans, whole_characters: bool) -> bytes:
@@ -156,9 +186,10 @@ def _cut(text: str, spans, whole_characters: bool) -> bytes:
     return b"".join([*kept, data[at:]])
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
     """``docs`` with every repeated passage cut from its text, at whole characters.
 
+    A passage has ``min_bytes`` bytes or more, or ``min_words`` words where given.
     Rows and other columns stay as they are; a text that consists of repeated
     passages becomes empty, and a null text stays null.
     """
@@ -166,14 +197,14 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = 400
         for frame in frames:
             yield frame[_KEY].assign(cut_text=[_cut(t, s, True).decode("utf-8", "replace") for t, s in zip(frame["text"], frame["spans"], strict=True)])
 
-    cut = repeated_spans(docs, text_col, min_bytes).mapInPandas(run, "k1 long, k2 long, cut_text string")
+    cut = repeated_spans(docs, text_col, min_bytes, min_words).mapInPandas(run, "k1 long, k2 long, cut_text string")
     keys = [F.xxhash64(text_col), F.xxhash64(F.lit(1), text_col)]
     columns = [F.coalesce(F.col("r.cut_text"), F.col(f"d.`{c}`")).alias(c) if c == text_col else F.col(f"d.`{c}`") for c in docs.columns]
     return docs.alias("d").join(cut.alias("r"), (keys[0] == F.col("r.k1")) & (keys[1] == F.col("r.k2")), "left").select(*columns)
 
 
 def repeat_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 400) -> DataFrame:
-    """Per row: bytes, removed bytes, removed spans and the SHA-256 of what remains."""
+    """Per row: bytes, removed bytes, removed spans and the SHA-256 of what remains; a null text counts as empty."""
     def run(frames):
         for frame in frames:
             yield frame[_KEY].assign(

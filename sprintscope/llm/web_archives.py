@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintscope.session import work_dir
+from sprintscope.operators.sizing import broadcast_if_small
+from sprintscope.session import materialize, work_dir
 
 LINE = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -29,6 +30,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LEAST_SHARED = 100
 #: Aimed size of an archive, which one task reads whole.
 ARCHIVE_BYTES = 16 << 20
+#: Up to this many repeated payloads (about 50 MB of digests) are sent to every task; more are joined by shuffling.
+BROADCAST_PAYLOADS = 400_000
 _START = re.compile(rb"WARC/1\.[01]\r\n")
 _FIELD = re.compile(rb"^([^:\r\n]+):[ \t]*([^\r\n]*)\r?$", re.M)
 
@@ -38,15 +41,17 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
 
     Of pages with equal payloads of at least 100 bytes, the one with the
     smallest id is a response and the others are revisits of it.  A null page
-    has an empty payload, and a null id an empty place in the record's id; control characters and spaces in addresses are
-    percent-encoded.
+    has an empty payload, and a null id an empty place in the record's id;
+    control characters and spaces in addresses are percent-encoded.  Other
+    columns are ignored.
     """
     rows = pages.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"), F.col(id_col).alias("key"), F.coalesce(url_col, F.lit("")).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha2(F.col("html").cast("binary"), 256)).withColumn("bytes", F.octet_length("html"))
     digests = rows.select("key", "digest", "bytes")
     mean = digests.agg(F.avg("bytes")).first()[0] or 0
-    shared = digests.where(F.col("bytes") >= LEAST_SHARED).groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("times")).where("times > 1")
-    rows = rows.join(shared, "digest", "left")
+    # Only repeated payloads are listed: where the list is short, pages stay where they were read.
+    shared = materialize(digests.where(F.col("bytes") >= LEAST_SHARED).groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("times")).where("times > 1").select("digest", "first"))
+    rows = rows.join(broadcast_if_small(shared, BROADCAST_PAYLOADS), "digest", "left")
     revisit = F.coalesce(F.col("first") != F.col("key"), F.lit(False))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "), "bytes", F.lit(LINE * 2))
     body = F.concat(http, F.when(revisit, "").otherwise(F.col("html")))

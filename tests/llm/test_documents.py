@@ -8,12 +8,15 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sprintscope.llm import language_model
 from sprintscope.llm import near_duplicates as near_duplicates_module
-from sprintscope.llm.decontamination import contaminated
+from sprintscope.llm.decontamination import contaminated, simhash
 from sprintscope.llm.language_model import score_texts
 from sprintscope.llm.licences import find_licences, usual_templates
 from sprintscope.llm.mixing import mix_sources
@@ -107,6 +110,28 @@ def test_repeated_bytes_match_every_window(docs, empty):
     assert repeat_digests(empty).count() == 0
 
 
+def test_repeated_runs_of_words_match_every_window(docs):
+    size, seen = 20, Counter()
+    lists = [tokens(t) for t in TEXTS] + [tokens(TEXTS[10])]
+    for own in lists:
+        seen.update(tuple(own[i : i + size]) for i in range(len(own) - size + 1))
+    kept = {}
+    for k, own in enumerate(lists[:-1]):
+        covered = {j for i in range(len(own) - size + 1) if seen[tuple(own[i : i + size])] > 1 for j in range(i, i + size)}
+        kept[k] = [w for j, w in enumerate(own) if j not in covered]
+    assert {r.doc_id: tokens(r.text) for r in remove_repeats(docs, min_words=size).collect()} == kept
+
+
+def test_totals_pass_32_bits():
+    # Two blocks that each saw one word three billion times.
+    key = np.array([7], np.uint64).tobytes()
+    asked = pd.DataFrame([(k, k == 1, False, 0, key, np.array([3_000_000_000], np.uint32).tobytes()) for k in range(2)], columns=["block", "deleted", "pair", "range", "keys", "counts"])
+    answers = language_model._totals(asked).set_index("block")
+    assert language_model._unpack_counts(answers.loc[0, "total"]).tolist() == [6_000_000_000]
+    assert language_model._unpack_counts(answers.loc[1, "kept"]).tolist() == [3_000_000_000]
+    assert answers.loc[-1, "tokens"] == 6_000_000_000
+
+
 def test_language_model_counts_and_beats_unigrams(docs, empty):
     held = F.col("doc_id") % 7 == 2
     words = {k: [*tokens(t), "end"] for k, t in enumerate(TEXTS)}
@@ -124,7 +149,7 @@ def test_language_model_counts_and_beats_unigrams(docs, empty):
 
 
 def test_benchmark_items_are_found_whole_edited_and_nowhere_else(spark, docs, empty):
-    items = spark.createDataFrame([(1, ITEM), (2, edited(ITEM, 1, 0.04)), (3, prose("absent", 30)), (4, None), (5, "too short")], "item_id long, text string")
+    items = spark.createDataFrame([(1, ITEM), (2, edited(ITEM, 1, 0.04)), (3, prose("absent", 30)), (4, None), (5, "not there"), (6, " ")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.similarity for r in contaminated(docs, items).collect()}
     last = len(TEXTS) - 1
     assert {d for d, _ in found} == {last - 1, last}
@@ -132,6 +157,20 @@ def test_benchmark_items_are_found_whole_edited_and_nowhere_else(spark, docs, em
     assert contaminated(empty, items).count() == 0 and contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    texts = ["Four  short WORDS here and more", "four short words", "x four short words here", None, "", "one"]
+    items = spark.createDataFrame([(1, "four short words here"), (2, "One"), (3, None), (4, "words short")], "item_id long, text string")
+    found = contaminated(frame(spark, [(k, t, "a") for k, t in enumerate(texts)]), items).collect()
+    assert sorted(found) == [(0, 1, 0, 1.0), (2, 1, 1, 1.0), (5, 2, 0, 1.0)]
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 40])
+def test_fingerprints_hold_the_majority_of_each_bit(spark, size):
+    hashes = [random.Random(k).getrandbits(63) for k in range(size)]
+    wanted = sum(1 << b for b in range(60) if 2 * sum(h >> b & 1 for h in hashes) > size)
+    assert spark.createDataFrame([(hashes,)], "h array<long>").select(simhash(F.col("h"))).first()[0] == wanted
+
+
 def test_mix_reaches_targets_and_repeats_itself(spark, empty):
     rows = [(k, prose(k, k % 90), [None, "a", "b", "c"][k % 4]) for k in range(800)]
     table = frame(spark, rows).repartition(4).cache()
@@ -198,6 +237,30 @@ def test_classifiers_on_held_out_documents(spark, empty):
     assert empty.select(toxic("text")).count() == 0
 
 
+def test_quality_learns_from_documents_without_label(spark, empty):
+    # Good and bad pages differ in look; only pages without label show that the source "junk\tsite" is bad.
+    def page(k, bad):
+        return prose(k, 60).upper().replace(" ", "!! ") if bad else prose(k, 60)
+
+    rows = [(k, page(k, k % 2), "a") for k in range(80)] + [(k, page(k, k % 2), "junk\tsite" if k % 2 else "fine\nsite") for k in range(80, 900)] * 2
+    known = spark.createDataFrame([(k, 1 - k % 2) for k in range(80)], "doc_id long, quality int")
+    table = frame(spark, rows).repartition(4)
+    good = learn_quality(table, known)
+    mean = {r.source: r.s for r in table.groupBy("source").agg(F.avg(good()).alias("s")).collect()}
+    assert mean["junk\tsite"] < 0.2 and mean["fine\nsite"] > 0.8
+    same = frame(spark, [(1, prose(1, 60), "junk\tsite"), (2, prose(1, 60), "fine\nsite"), (3, "", "a"), (4, None, "a")])
+    bad, fine, blank, null = (r[0] for r in same.orderBy("doc_id").select(good()).collect())
+    assert bad < fine and blank == null
+    assert empty.select(good()).count() == 0 and empty.select(learn_quality(empty, known)()).count() == 0
+
+
+def test_pipeline_cuts_passages_of_fifty_short_words(spark, tmp_path):
+    passage = " ".join(random.Random(5).choices("abcdefghij", k=50))
+    rows = frame(spark, [(k, f"{prose(k, 90)} {passage} {prose(100 + k, 90)} {passage[: 40 * k]}", "a") for k in range(1, 3)]).select("doc_id", "text", "lang", "source", "n_chars")
+    left = corpus_pipeline.cut_repeated_passages(spark, rows, str(tmp_path)).collect()
+    assert [tokens(r.text) for r in sorted(left)] == [tokens(f"{prose(k, 90)} {prose(100 + k, 90)} {passage[: 40 * k]}") for k in (1, 2)]
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, docs, tmp_path):
     folder = str(tmp_path)
     rows = docs.select("doc_id", "text", "lang", "source", "n_chars", F.lit("own").alias("key"), F.lit(7).alias("copy"))

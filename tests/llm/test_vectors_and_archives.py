@@ -3,8 +3,10 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from sprintscope.llm import web_archives
 from sprintscope.llm.neighbours import nearest_neighbours
 from sprintscope.llm.web_archives import archived_pages, read_archives, record_offsets, write_archives
 
@@ -44,7 +46,9 @@ def test_a_page_without_id_keeps_its_archive_readable(spark, tmp_path):
     assert sorted((r.page_id or 0, r.payload_bytes) for r in found) == [(0, 5), (0, 200), (1, 200), (2, 4)]
 
 
-def test_archives_return_every_page(spark, tmp_path):
+@pytest.mark.parametrize("listed", [web_archives.BROADCAST_PAYLOADS, 0])
+def test_archives_return_every_page(spark, tmp_path, monkeypatch, listed):
+    monkeypatch.setattr(web_archives, "BROADCAST_PAYLOADS", listed)
     # Made-up pages; some contain text that looks like the start of a record.
     fake = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     html = [None, "", "short", "short", "é" * 80, "é" * 80, f"<p>{fake * 3}</p>" + "x" * 90, fake, "\r\n\r\n" * 40, "x" * 300_000]
