@@ -17,11 +17,13 @@ from sprintscope.llm.near_duplicates import near_duplicates
 from sprintscope.llm.repeats import remove_repeats
 from sprintscope.llm.tables import prepare_for_texts
 from sprintscope.llm.toxicity import learn_toxicity
+from sprintscope.llm.wording import word_list
 from sprintscope.session import materialize, work_dir
 
 TOXIC = 0.3
-#: About fifty words.
-PASSAGE_BYTES = 250
+PASSAGE_WORDS = 50
+#: Shorter benchmark items, such as one-word answers, also occur in clean documents.
+LEAST_ITEM_WORDS = 5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,14 +60,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without passages of fifty words or more that also occur elsewhere."""
-    return remove_repeats(docs, min_bytes=PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, without passages of fifty words or more that also occur elsewhere; null and empty texts stay as they are."""
+    return remove_repeats(docs, min_words=PASSAGE_WORDS).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no item of the benchmark; null and empty texts hold none."""
+    """Documents that hold no benchmark item of five words or more; null and empty texts hold none."""
     rows, key = with_key(docs)
-    found = contaminated(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col=key)
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.size(word_list(F.col("text"))) >= LEAST_ITEM_WORDS)
+    found = contaminated(rows, items, id_col=key)
     return rows.join(found.select(key).distinct(), key, "left_anti").select(*docs.columns)
 
 
