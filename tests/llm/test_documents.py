@@ -21,7 +21,7 @@ from sprintscope.llm.language_model import score_texts
 from sprintscope.llm.licences import find_licences, usual_templates
 from sprintscope.llm.mixing import mix_sources
 from sprintscope.llm.near_duplicates import near_duplicates
-from sprintscope.llm.quality import learn_quality
+from sprintscope.llm.quality import co_train, learn_quality
 from sprintscope.llm.repeats import remove_repeats, repeat_digests
 from sprintscope.llm.toxicity import learn_toxicity
 
@@ -237,21 +237,24 @@ def test_classifiers_on_held_out_documents(spark, empty):
     assert empty.select(toxic("text")).count() == 0
 
 
-def test_quality_learns_from_documents_without_label(spark, empty):
-    # Good and bad pages differ in look; only pages without label show that the source "junk\tsite" is bad.
-    def page(k, bad):
-        return prose(k, 60).upper().replace(" ", "!! ") if bad else prose(k, 60)
+def test_metadata_view_learns_from_documents_without_label(spark):
+    # Labelled pages share one source; of the others, only the look tells that source 1 is bad and source 2 good.
+    look, labels = np.array([[-1.0], [1.0]] * 20), np.array([0, 1] * 20)
+    rows = [(1.0 if good else -1.0, 1 + good, 64, 128) for good in (0, 1) for _ in range(300)]
+    free = spark.createDataFrame(rows, "measure double, page0 int, page1 int, page2 int")
+    _, page = co_train(look, np.array([[0, 64, 128]] * 40), labels, free, [F.col("measure")])
+    assert page[1 + 1] < -0.5 and page[1 + 2] > 0.5
 
-    rows = [(k, page(k, k % 2), "a") for k in range(80)] + [(k, page(k, k % 2), "junk\tsite" if k % 2 else "fine\nsite") for k in range(80, 900)] * 2
-    known = spark.createDataFrame([(k, 1 - k % 2) for k in range(80)], "doc_id long, quality int")
-    table = frame(spark, rows).repartition(4)
+
+def test_quality_takes_any_source_name_and_odd_rows(spark, empty):
+    rows = [(k, prose(k, 60).upper().replace(" ", "!! ") if k % 2 else prose(k, 60), ["a\tb", "a b\n", None][k % 3]) for k in range(200)] * 2
+    known = spark.createDataFrame([(k, 1 - k % 2) for k in range(120)] * 2, "doc_id long, quality int")
+    table = frame(spark, [*rows, (None, None, "x"), (None, "", "x")])
     good = learn_quality(table, known)
-    mean = {r.source: r.s for r in table.groupBy("source").agg(F.avg(good()).alias("s")).collect()}
-    assert mean["junk\tsite"] < 0.2 and mean["fine\nsite"] > 0.8
-    same = frame(spark, [(1, prose(1, 60), "junk\tsite"), (2, prose(1, 60), "fine\nsite"), (3, "", "a"), (4, None, "a")])
-    bad, fine, blank, null = (r[0] for r in same.orderBy("doc_id").select(good()).collect())
-    assert bad < fine and blank == null
-    assert empty.select(good()).count() == 0 and empty.select(learn_quality(empty, known)()).count() == 0
+    found = table.select("doc_id", good().alias("s")).collect()
+    assert len(found) == 402 and all((r.s >= 0.5) == (r.doc_id % 2 == 0) for r in found if r.doc_id is not None)
+    assert len({r.s for r in found if r.doc_id is None}) == 1
+    assert empty.select(learn_quality(empty, known)()).count() == 0
 
 
 def test_pipeline_cuts_passages_of_fifty_short_words(spark, tmp_path):
