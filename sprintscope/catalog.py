@@ -25,11 +25,13 @@ from sprintscope.plans import contexts as CX
 from sprintscope.plans import details as D
 from sprintscope.plans import digest as DG
 from sprintscope.plans import findings as FD
+from sprintscope.plans import handouts as HO
 from sprintscope.plans import history as H
 from sprintscope.plans import jobs as J
 from sprintscope.plans import members as M
 from sprintscope.plans import progress as PG
 from sprintscope.plans import reconciliation as RC
+from sprintscope.plans import releases as RL
 from sprintscope.plans import reports as RE
 from sprintscope.plans import teams as TM
 from sprintscope.session import apply_settings, work_dir
@@ -353,6 +355,18 @@ def sprint_closeout_run(spark, folder):
     return PG.sprint_closeout_run(s, f"{work_dir(spark, 'sprint_closeout')}/issues")
 
 
+def epic_release_progress(spark, folder):
+    """Work done, open, blocked and not yet scheduled of every epic and release."""
+    s, _ = _sp(spark, folder)
+    return RL.epic_release_progress(s)
+
+
+def manager_handout_run(spark, folder):
+    """Each manager's leaderboard in report order, written as files of its own."""
+    s, p = _sp(spark, folder)
+    return HO.manager_handout_run(s, p, f"{work_dir(spark, 'handouts')}/managers")
+
+
 def plan_reconciliation(spark, folder):
     """People and sprints on which tracker and capacity plan disagree, with the issues reports leave out."""
     s, p = _sp(spark, folder)
