@@ -22,7 +22,7 @@ from sprintscope.llm.licences import find_licences, usual_templates
 from sprintscope.llm.mixing import mix_sources
 from sprintscope.llm.near_duplicates import near_duplicates
 from sprintscope.llm.quality import co_train, learn_quality
-from sprintscope.llm.repeats import remove_repeats, repeat_digests
+from sprintscope.llm.repeats import remove_repeats, repeat_digests, repeated_spans
 from sprintscope.llm.toxicity import learn_toxicity
 
 # The last columns only clash with names the operators use inside.
@@ -122,6 +122,17 @@ def test_repeated_runs_of_words_match_every_window(docs):
     assert {r.doc_id: tokens(r.text) for r in remove_repeats(docs, min_words=size).collect()} == kept
 
 
+def test_repeats_are_cut_in_one_python_step(docs, capsys):
+    for result in (remove_repeats(docs, min_words=20), repeat_digests(docs, min_bytes=100), repeated_spans(docs, min_bytes=100)):
+        result.explain()
+        assert capsys.readouterr().out.count("MapInPandas") == 1
+
+
+def test_spans_are_byte_offsets_of_what_repeats(docs):
+    spans = {r.text: [r.text.encode()[s.first : s.end].decode() for s in r.spans] for r in repeated_spans(docs, min_words=80).collect()}
+    assert {t: [w.strip() for w in s] for t, s in spans.items() if PASSAGE in t} == {t: [PASSAGE] for t in TEXTS if t and PASSAGE in t}
+
+
 def test_totals_pass_32_bits():
     # Two blocks that each saw one word three billion times.
     key = np.array([7], np.uint64).tobytes()
