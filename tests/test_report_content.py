@@ -69,7 +69,7 @@ def test_page_shows_figures_members_and_safe_commentary(spark, figures):
     figures_shown = re.findall('<div class="fig[^"]*">(.*?)</div><div>(.*?)</div>', page)
     assert sorted(value for value, _ in figures_shown) == ["11.76%", "113.33%", "15", "17"]
     assert "<p>Well done</p>" in page and "<script" not in page and "&lt;script&gt;" in page
-    cards = re.findall("<b>(.*?)</b>.*?Capacity: (.*?) &middot; Assigned: (.*?) &middot; Issues: (.*?) &middot; Completed: (.*?) &middot; Rate: (.*?)</div>", page)
+    cards = re.findall('<div class="card"><b>(.*?)</b>.*?Capacity: (.*?) &middot; Assigned: (.*?) &middot; Issues: (.*?) &middot; Completed: (.*?) &middot; Rate: (.*?)</div>', page)
     assert cards == [("Ann O&#39;Dee", "10", "14", "2", "1", "7.14"), ("Bo", "5", "3", "1", "1", "33.33")]
     assert "<td>High" in page and page.startswith("<!DOCTYPE html>") and page.endswith("</html>")
 
